@@ -97,8 +97,8 @@ def inner_where(html: Column, attr: str, value: str, token: bool = False) -> Col
     """
     value_regex = _class_token(value) if token else value
     pattern = (
-        r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\s" + attr + _quoted(value_regex)
-        + r"[^>]*>(.*?)</\1\s*>"
+        r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\s" + attr + r"""\s*=\s*(["'])""" + value_regex
+        + r"\2[^>]*>(.*?)</\1\s*>"
     )
     return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 3))
 
