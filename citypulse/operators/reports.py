@@ -123,3 +123,8 @@ def all_reports(activities: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dump(report: DataFrame, n: int = 200) -> None:
+    """Print up to ``n`` report rows, untruncated (the report's console output)."""
+    report.show(n, truncate=False)

@@ -39,8 +39,11 @@ def level_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.level_by_location(deduplicated(spark, data_dir))
 
 
-def level_by_location_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_by_location_type(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Capped district-by-type report; the capped rows are printed."""
     result = reports.level_by_location_type(deduplicated(spark, data_dir))
+    if show:
+        reports.dump(result.orderBy("id"), 200)
     return result
 
 
@@ -57,9 +60,13 @@ def report_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_row_ids(pairs, ["location", "type"])
 
 
-def report_limit(spark: SparkSession, data_dir: str, n: int | None = 50) -> DataFrame:
+def report_limit(spark: SparkSession, data_dir: str, n: int | None = 50, show: bool = True) -> DataFrame:
+    """First ``n`` rows of the type/year/season report, printed untruncated."""
     report = reports.level_by_type_year_season(deduplicated(spark, data_dir))
-    return reports.report_limit(report, n).select("id", "type", "year", "season", "level")
+    kept = reports.report_limit(report, n).select("id", "type", "year", "season", "level")
+    if show:
+        reports.dump(kept.orderBy("id"), n if n is not None else 1 << 30)
+    return kept
 
 
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
