@@ -1,0 +1,95 @@
+"""Iterative crawl in rounds: follow each list page by page, refetch failures.
+
+The recorded responses stand in for the web: the k-th fetch of a page in a
+round-based crawl gets the k-th recorded response of that page, in arrival
+order.  Each round joins the frontier (one row per active list: next offset
+and attempt) with those responses on the full page-and-attempt key:
+
+* no recorded response left      -> 'exhausted' (the list cannot go on);
+* a failed fetch                 -> 'retry' (same page, next attempt);
+* success without list container -> 'ended';
+* success with a container       -> 'advance' (next page, first attempt).
+
+The frontier is checkpointed after every round (bounded lineage, restart
+safe) and each round's outcomes are appended to a table, so rounds are
+plain Spark jobs over tables however many lists there are.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from citypulse.operators.crawl import LIST_KEYS, is_failure
+from citypulse.operators.extract import container_fragment
+from citypulse.vocab import PAGE_SIZE
+
+PAGE_KEYS = LIST_KEYS + ("page_offset", "attempt")
+
+
+def recorded_attempts(responses: DataFrame) -> DataFrame:
+    """Every recorded fetch numbered per page by arrival (attempt 0, 1, ...)."""
+    order = Window.partitionBy(*LIST_KEYS, "page_offset").orderBy("fetched_at", "fetch_id")
+    return responses.select(
+        *LIST_KEYS, "page_offset", "fetch_id", "status",
+        container_fragment(F.col("html")).isNotNull().alias("has_container"),
+        (F.row_number().over(order) - 1).alias("attempt"),
+    )
+
+
+def first_frontier(responses: DataFrame) -> DataFrame:
+    """Every list starts at offset 0, attempt 0."""
+    return responses.select(*LIST_KEYS).distinct().select(
+        *LIST_KEYS, F.lit(0).alias("page_offset"), F.lit(0).alias("attempt")
+    )
+
+
+def crawl_round(frontier: DataFrame, attempts: DataFrame, round_no: int) -> DataFrame:
+    """Outcome of one round for every list in the frontier."""
+    fetched = frontier.join(attempts, on=list(PAGE_KEYS), how="left")
+    outcome = (
+        F.when(F.col("fetch_id").isNull(), F.lit("exhausted"))
+        .when(is_failure(F.col("status")), F.lit("retry"))
+        .when(~F.col("has_container"), F.lit("ended"))
+        .otherwise(F.lit("advance"))
+    )
+    return fetched.select(
+        F.lit(round_no).alias("round"), *PAGE_KEYS, "fetch_id", "status", outcome.alias("outcome")
+    )
+
+
+def next_frontier(outcomes: DataFrame) -> DataFrame:
+    """Lists still to crawl after a round, with their next page and attempt."""
+    going = outcomes.where(F.col("outcome").isin("retry", "advance"))
+    return going.select(
+        *LIST_KEYS,
+        F.when(F.col("outcome") == "advance", F.col("page_offset") + PAGE_SIZE)
+        .otherwise(F.col("page_offset")).alias("page_offset"),
+        F.when(F.col("outcome") == "advance", F.lit(0)).otherwise(F.col("attempt") + 1).alias("attempt"),
+    )
+
+
+def crawl_rounds(responses: DataFrame, outcomes_dir: str, max_rounds: int = 1000) -> DataFrame:
+    """Run rounds until no list is active; returns all rounds' outcomes (read back)."""
+    spark = responses.sparkSession
+    attempts = recorded_attempts(responses).checkpoint()
+    frontier = first_frontier(responses).checkpoint()
+    for round_no in range(1, max_rounds + 1):
+        if frontier.limit(1).count() == 0:
+            break
+        crawl_round(frontier, attempts, round_no).write.mode("append").parquet(outcomes_dir)
+        done = spark.read.parquet(outcomes_dir).where(F.col("round") == round_no)
+        frontier = next_frontier(done).checkpoint()
+    else:
+        raise RuntimeError(f"crawl still active after {max_rounds} rounds")
+    return spark.read.parquet(outcomes_dir)
+
+
+def round_summary(outcomes: DataFrame) -> DataFrame:
+    """Per round: active lists, fetches made, failures, pages advanced, lists ended or exhausted."""
+    return outcomes.groupBy("round").agg(
+        F.count(F.lit(1)).alias("active_lists"),
+        F.count("fetch_id").alias("fetches"),
+        F.count(F.when(F.col("outcome") == "retry", 1)).alias("failures"),
+        F.count(F.when(F.col("outcome") == "advance", 1)).alias("advanced"),
+        F.count(F.when(F.col("outcome") == "ended", 1)).alias("ended"),
+        F.count(F.when(F.col("outcome") == "exhausted", 1)).alias("exhausted"),
+    )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citypulse.operators import insights, quality, records, reports
-from citypulse.sources.tables import read_table
+from citypulse.operators import graph, insights, learn, quality, records, reports, sketches
+from citypulse.sources.tables import read_table, shared_dir
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +135,28 @@ def sighting_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.attendance_growth(load_records(spark, data_dir))
+
+
+def approx_distinct_events_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_events_by_district(load_records(spark, data_dir))
+
+
+def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_attendance_quantiles(deduplicated(spark, data_dir))
+
+
+def approx_heavy_hitter_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_events(load_records(spark, data_dir))
+
+
+def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.repost_groups(load_records(spark, data_dir))
+
+
+def type_from_title_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.type_from_title_learned(deduplicated(spark, data_dir))
+
+
+def attendance_forecast_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.attendance_forecast_learned(deduplicated(spark, data_dir), load_records(spark, data_dir))
