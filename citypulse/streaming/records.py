@@ -82,15 +82,17 @@ def start_cell_upsert(record_stream: DataFrame, changes_root: str, store_root: s
                       checkpoint: str, trigger: dict | None = None):
     """Upsert the five reports' cells into a versioned store after each batch.
 
-    The store must hold a committed version before the stream starts (the
-    initial store).  Batch ``b`` writes version ``b + 1`` from the latest
-    version below it, so a replayed batch rewrites the same version.
+    Version 0 of the store must hold the starting cells before the stream
+    starts.  Batch ``b`` writes version ``b + 1`` as version 0 upserted with
+    the cells of the reports over every row read so far.  Cells that an
+    earlier batch produced but the current reports no longer do (row ids
+    shift as groups appear) are thereby retracted, and a replayed batch
+    rewrites the same version, so each batch's upsert is all or nothing.
     """
     def upsert(spark, table, batch_id):
-        before = [v for v in committed_versions(spark, store_root) if v <= batch_id]
-        existing = spark.read.parquet(version_path(store_root, before[-1]))
+        base = spark.read.parquet(version_path(store_root, 0))
         new_cells = cell_ops.report_cells(reports.all_reports(table))
-        write_version(cell_ops.report_upsert(existing, new_cells), store_root, batch_id + 1)
+        write_version(cell_ops.report_upsert(base, new_cells), store_root, batch_id + 1)
 
     return start_dedup(record_stream, changes_root, checkpoint, trigger, upsert)
 
