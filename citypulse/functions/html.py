@@ -94,13 +94,15 @@ def inner_where(html: Column, attr: str, value: str, token: bool = False) -> Col
 
     With ``token`` the attribute only has to contain ``value`` as a word (for
     class lists).  The element ends at the first end tag of its own name.
+    One scan finds the element; the inner part is then cut from the match.
     """
     value_regex = _class_token(value) if token else value
     pattern = (
         r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\s" + attr + r"""\s*=\s*(["'])""" + value_regex
         + r"\2[^>]*>(.*?)</\1\s*>"
     )
-    return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 3))
+    element = F.nullif(F.regexp_extract(html, pattern, 0), F.lit(""))
+    return F.regexp_extract(element, pattern, 3)
 
 
 def child_texts(html: Column, tag: str) -> Column:
@@ -122,10 +124,27 @@ def element_spans(masked: Column, tag: str, accept: Callable[[Column], Column])
     matching end tag) and ``end`` (just after the end tag).  Nested elements
     of the same tag are counted, so the matching end tag is found.  An element
     that is never closed runs to the end of the text.
+
+    The text is split before every start or end tag of ``tag``; each piece is
+    classified once (its length, its kind and the length of its leading tag)
+    and a fold over those integers tracks depth and offsets.
     """
     pieces = F.split(masked, r"(?i)(?=</?" + tag + r"[\s/>])", -1)
-    open_re = r"(?i)^<" + tag + r"[\s/>]"
-    close_re = r"(?i)^</" + tag + r"[\s/>]"
+    first_is_tag = r"(?i)^</?" + tag + r"[\s/>]"
+
+    def classify(piece: Column, i: Column) -> Column:
+        close_at = F.instr(piece, ">")
+        head = F.when(close_at > 0, F.substring(piece, 1, close_at)).otherwise(piece)
+        is_tag = (i > 0) | piece.rlike(first_is_tag)
+        is_close = is_tag & piece.startswith("</")
+        kind = (
+            F.when(~is_tag, F.lit(0))
+            .when(is_close, F.lit(3))
+            .when(accept(head), F.lit(1))
+            .otherwise(F.lit(2))
+        )
+        return F.struct(F.length(piece).alias("n"), kind.alias("kind"), F.length(head).alias("head"))
+
     init = F.struct(
         F.lit(0).alias("pos"),
         F.lit(0).alias("depth"),
@@ -142,26 +161,22 @@ def element_spans(masked: Column, tag: str, accept: Callable[[Column], Column])
             end.alias("end"),
         )
 
-    def step(acc: Column, piece: Column) -> Column:
-        head = F.regexp_extract(piece, r"^<[^>]*>?", 0)
-        depth, pos = acc["depth"], acc["pos"]
-        is_open = piece.rlike(open_re)
-        is_close = piece.rlike(close_re)
-        starts = is_open & (depth == 0) & accept(head)
-        nested = is_open & (depth > 0)
-        closes = is_close & (depth > 0)
+    def step(acc: Column, p: Column) -> Column:
+        depth, pos, kind = acc["depth"], acc["pos"], p["kind"]
+        starts = (kind == 1) & (depth == 0)
+        nested = (kind != 0) & (kind != 3) & (depth > 0)
+        closes = (kind == 3) & (depth > 0)
         new_depth = (
             F.when(starts, 1).when(nested, depth + 1).when(closes, depth - 1).otherwise(depth)
         )
         spans = F.when(
-            closes & (depth == 1),
-            F.array_append(acc["spans"], span(acc, pos, pos + F.length(head))),
+            closes & (depth == 1), F.array_append(acc["spans"], span(acc, pos, pos + p["head"]))
         ).otherwise(acc["spans"])
         return F.struct(
-            (pos + F.length(piece)).alias("pos"),
+            (pos + p["n"]).alias("pos"),
             new_depth.alias("depth"),
             F.when(starts, pos).otherwise(acc["start"]).alias("start"),
-            F.when(starts, pos + F.length(head)).otherwise(acc["inner"]).alias("inner"),
+            F.when(starts, pos + p["head"]).otherwise(acc["inner"]).alias("inner"),
             spans.alias("spans"),
         )
 
@@ -170,7 +185,7 @@ def element_spans(masked: Column, tag: str, accept: Callable[[Column], Column])
             acc["depth"] > 0, F.array_append(acc["spans"], span(acc, acc["pos"], acc["pos"]))
         ).otherwise(acc["spans"])
 
-    return F.aggregate(pieces, init, step, finish)
+    return F.aggregate(F.transform(pieces, classify), init, step, finish)
 
 
 def cut(html: Column, start: Column, end: Column) -> Column:

@@ -57,39 +57,49 @@ def _count_value(text: Column, suffix: str) -> Column:
     return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast("int"))
 
 
-def entry_fields(entry_html: Column) -> dict:
-    """Typed fields of one entry plus the reject reason (null when accepted)."""
-    h = strip_comments(entry_html)
-    url_tag = start_tag_where(h, "itemprop", "url")
-    event_id = last_segment_id(attr_value(url_tag, "href"))
-    spans = child_texts(inner_where(h, "class", "counts", token=True), "span")
-    join_count = _count_value(F.get(spans, 0), JOIN_SUFFIX)
-    interest_count = _count_value(F.get(spans, 2), INTEREST_SUFFIX)
-    address = decode_entities(attr_value(start_tag_where(h, "itemprop", "location"), "content"))
-    bad_count = (
-        F.coalesce(F.size(spans), F.lit(-1)) < 3
-    ) | join_count.isNull() | interest_count.isNull()
-    return {
-        "id": event_id,
-        "title": inner_text(inner_where(h, "itemprop", "summary")),
-        "address": F.nullif(address, F.lit("")),
-        "start_date": strict_timestamp(attr_value(start_tag_where(h, "itemprop", "startDate"), "datetime")),
-        "end_date": strict_timestamp(attr_value(start_tag_where(h, "itemprop", "endDate"), "datetime")),
-        "people_join": join_count,
-        "people_interested": interest_count,
-        "reason": F.when(event_id.isNull(), F.lit("bad id")).when(bad_count, F.lit("bad count")),
-    }
-
-
 ENTRY_RECORD_COLUMNS = (
     "id", "title", "address", "start_date", "end_date", "people_join", "people_interested",
 )
 
 
+def _raw_parts(entries: DataFrame, keys: tuple) -> DataFrame:
+    """Raw markup pieces of each entry, one regex pass per piece.
+
+    Each stage is its own projection, so every expensive expression is
+    evaluated once per entry rather than once per later use.
+    """
+    stripped = entries.select(*keys, strip_comments(F.col("entry_html")).alias("_h"))
+    h = F.col("_h")
+    return stripped.select(
+        *keys,
+        start_tag_where(h, "itemprop", "url").alias("_url_tag"),
+        inner_where(h, "itemprop", "summary").alias("_summary"),
+        child_texts(inner_where(h, "class", "counts", token=True), "span").alias("_spans"),
+        start_tag_where(h, "itemprop", "location").alias("_loc_tag"),
+        start_tag_where(h, "itemprop", "startDate").alias("_start_tag"),
+        start_tag_where(h, "itemprop", "endDate").alias("_end_tag"),
+        inner_where(h, "class", "title", token=True).alias("_title_block"),
+        inner_where(h, "class", "fee", token=True).alias("_fee_block"),
+    )
+
+
 def parsed_entries(entries: DataFrame, keys: tuple = ("path", "pos")) -> DataFrame:
-    """Entries with every typed field and the reject reason."""
-    fields = entry_fields(F.col("entry_html"))
-    return entries.select(*keys, *[c.alias(n) for n, c in fields.items()])
+    """Entries with every typed field and the reject reason (null when accepted)."""
+    raw = _raw_parts(entries, keys)
+    values = raw.select(
+        *keys,
+        last_segment_id(attr_value(F.col("_url_tag"), "href")).alias("id"),
+        F.when(F.col("_summary").isNotNull(), inner_text(F.col("_summary"))).alias("title"),
+        F.nullif(decode_entities(attr_value(F.col("_loc_tag"), "content")), F.lit("")).alias("address"),
+        strict_timestamp(attr_value(F.col("_start_tag"), "datetime")).alias("start_date"),
+        strict_timestamp(attr_value(F.col("_end_tag"), "datetime")).alias("end_date"),
+        _count_value(F.get(F.col("_spans"), 0), JOIN_SUFFIX).alias("people_join"),
+        _count_value(F.get(F.col("_spans"), 2), INTEREST_SUFFIX).alias("people_interested"),
+        F.coalesce(F.size("_spans"), F.lit(-1)).alias("_n_spans"),
+    )
+    bad_count = (F.col("_n_spans") < 3) | F.col("people_join").isNull() | F.col("people_interested").isNull()
+    reason = F.when(F.col("id").isNull(), F.lit("bad id")).when(bad_count, F.lit("bad count"))
+    return values.select(*keys, *ENTRY_RECORD_COLUMNS, reason.alias("reason"))
 
 
 def entry_records(entries: DataFrame, keys: tuple = ("path", "pos")) -> DataFrame:
@@ -104,32 +114,24 @@ def entry_rejects(entries: DataFrame, keys: tuple = ("path", "pos")) -> DataFram
     return parsed.where(F.col("reason").isNotNull()).select(*keys, "reason")
 
 
-def split_records(entries: DataFrame, keys: tuple = ("path", "pos")) -> tuple[DataFrame, DataFrame]:
-    """(records, rejects) of the same parsed entries."""
-    parsed = parsed_entries(entries, keys)
-    records = parsed.where(F.col("reason").isNull()).select(*keys, *ENTRY_RECORD_COLUMNS)
-    rejects = parsed.where(F.col("reason").isNotNull()).select(*keys, "reason")
-    return records, rejects
-
-
 def listing_details(entries: DataFrame, keys: tuple = ("path", "pos")) -> DataFrame:
     """Seven raw display strings of each entry, entities decoded, nulls when absent."""
-    h = strip_comments(F.col("entry_html"))
-    title_block = inner_where(h, "class", "title", token=True)
-    link = F.nullif(F.regexp_extract(title_block, r"(?is)<a\b[^>]*>", 0), F.lit(""))
-    fee_block = inner_where(h, "class", "fee", token=True)
-    fee = F.regexp_extract(fee_block, r"(?is)<strong\b[^>]*>(.*?)</strong\s*>", 1)
-    has_fee = fee_block.rlike(r"(?is)<strong\b[^>]*>(.*?)</strong\s*>")
-    spans = child_texts(inner_where(h, "class", "counts", token=True), "span")
-    return entries.select(
+    raw = _raw_parts(entries, keys)
+    strong = r"(?is)<strong\b[^>]*>(.*?)</strong\s*>"
+    staged = raw.select(
+        *keys, "_spans", "_loc_tag", "_start_tag", "_end_tag",
+        F.nullif(F.regexp_extract(F.col("_title_block"), r"(?is)<a\b[^>]*>", 0), F.lit("")).alias("_link"),
+        F.when(F.col("_fee_block").rlike(strong), F.regexp_extract(F.col("_fee_block"), strong, 1)).alias("_fee"),
+    )
+    return staged.select(
         *keys,
-        decode_entities(attr_value(link, "title")).alias("raw_title"),
-        decode_entities(attr_value(start_tag_where(h, "itemprop", "startDate"), "datetime")).alias("start_text"),
-        decode_entities(attr_value(start_tag_where(h, "itemprop", "endDate"), "datetime")).alias("end_text"),
-        decode_entities(attr_value(start_tag_where(h, "itemprop", "location"), "content")).alias("address"),
-        F.when(has_fee, inner_text(fee)).alias("fee"),
-        inner_text(F.get(spans, 0)).alias("joined_text"),
-        inner_text(F.get(spans, 2)).alias("interested_text"),
+        decode_entities(attr_value(F.col("_link"), "title")).alias("raw_title"),
+        decode_entities(attr_value(F.col("_start_tag"), "datetime")).alias("start_text"),
+        decode_entities(attr_value(F.col("_end_tag"), "datetime")).alias("end_text"),
+        decode_entities(attr_value(F.col("_loc_tag"), "content")).alias("address"),
+        F.when(F.col("_fee").isNotNull(), inner_text(F.col("_fee"))).alias("fee"),
+        inner_text(F.get(F.col("_spans"), 0)).alias("joined_text"),
+        inner_text(F.get(F.col("_spans"), 2)).alias("interested_text"),
     )
 
 
