@@ -16,8 +16,7 @@ shuffles again.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypulse.functions.html import cut
-from citypulse.operators.extract import container_fragment, entry_event_id, entry_spans
+from citypulse.operators.extract import entry_event_id, entry_spans, listing_entries, with_container_fragment
 from citypulse.vocab import LISTING_URL_PREFIX, PAGE_SIZE, TYPES
 
 LIST_KEYS = ("run_id", "day", "type")
@@ -37,9 +36,8 @@ def fetch_errors(responses: DataFrame) -> DataFrame:
 
 def listing_fragments(responses: DataFrame) -> DataFrame:
     """Inner markup of each fetched page's list container ('' empty, null none)."""
-    return responses.select(
-        "fetch_id", "run_id", "day", "type", "page_offset", "status",
-        container_fragment(F.col("html")).alias("fragment"),
+    return with_container_fragment(responses).select(
+        "fetch_id", "run_id", "day", "type", "page_offset", "status", "fragment"
     )
 
 
@@ -51,10 +49,9 @@ def walk_lists(responses: DataFrame) -> DataFrame:
     ``ended_before`` (an earlier page already ended the list) and ``kept``
     (a latest page before the end).  Status is ignored by the walk.
     """
-    fetched = responses.select(
-        *LIST_KEYS, "page_offset", "fetch_id", "status", "fetched_at",
-        container_fragment(F.col("html")).alias("fragment"),
-    )
+    fetched = with_container_fragment(
+        responses.select(*LIST_KEYS, "page_offset", "fetch_id", "status", "fetched_at", "html")
+    ).drop("html")
     order = Window.partitionBy(*LIST_KEYS).orderBy(
         F.col("page_offset").asc(), F.col("fetched_at").desc(), F.col("fetch_id").desc()
     )
@@ -175,19 +172,25 @@ def fetch_status_summary(responses: DataFrame) -> DataFrame:
 
 
 def daily_listing_volume(responses: DataFrame) -> DataFrame:
-    """Per listing day and type: kept pages, their entries and distinct event ids."""
-    kept = walk_lists(responses).where("kept")
-    pages = kept.select(
-        "day", "type", "run_id", "page_offset",
-        F.transform(entry_spans(F.col("fragment")),
-                    lambda s: F.coalesce(entry_event_id(cut(F.col("fragment"), s["start"], s["end"])),
-                                         F.lit(-1).cast("bigint"))).alias("ids"),
-    )
-    entries = pages.select("day", "type", "run_id", "page_offset", F.explode_outer("ids").alias("id"))
-    return entries.groupBy("day", "type").agg(
-        F.countDistinct("run_id", "page_offset").alias("pages"),
-        F.count("id").alias("entries"),
-        F.countDistinct(F.when(F.col("id") >= 0, F.col("id"))).alias("events"),
+    """Per listing day and type: kept pages, their entries and distinct event ids.
+
+    Kept pages and their exploded entries are unioned into one aggregation
+    (a page row counts the page, an entry row the entry and its event id).
+    """
+    keys = ("day", "type", "run_id", "page_offset")
+    kept = walk_lists(responses).where("kept").select(*keys, "fragment")
+    entries = listing_entries(kept, html_col="fragment", keys=keys)
+    entry_rows = entries.select(
+        "day", "type", F.lit(0).alias("is_page"), F.lit(1).alias("is_entry"),
+        entry_event_id(F.col("entry_html")).alias("id"),
+    )
+    page_rows = kept.select(
+        "day", "type", F.lit(1).alias("is_page"), F.lit(0).alias("is_entry"), F.lit(None).cast("bigint").alias("id")
+    )
+    return page_rows.unionByName(entry_rows).groupBy("day", "type").agg(
+        F.sum("is_page").cast("bigint").alias("pages"),
+        F.sum("is_entry").cast("bigint").alias("entries"),
+        F.countDistinct("id").alias("events"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.operators.crawl import LIST_KEYS, is_failure
-from citypulse.operators.extract import container_fragment
+from citypulse.operators.extract import with_container_fragment
 from citypulse.vocab import PAGE_SIZE
 
 PAGE_KEYS = LIST_KEYS + ("page_offset", "attempt")
@@ -28,9 +28,12 @@ PAGE_KEYS = LIST_KEYS + ("page_offset", "attempt")
 def recorded_attempts(responses: DataFrame) -> DataFrame:
     """Every recorded fetch numbered per page by arrival (attempt 0, 1, ...)."""
     order = Window.partitionBy(*LIST_KEYS, "page_offset").orderBy("fetched_at", "fetch_id")
-    return responses.select(
+    pages = with_container_fragment(
+        responses.select(*LIST_KEYS, "page_offset", "fetch_id", "fetched_at", "status", "html")
+    )
+    return pages.select(
         *LIST_KEYS, "page_offset", "fetch_id", "status",
-        container_fragment(F.col("html")).isNotNull().alias("has_container"),
+        F.col("fragment").isNotNull().alias("has_container"),
         (F.row_number().over(order) - 1).alias("attempt"),
     )
 

@@ -18,17 +18,40 @@ from citypulse.functions.text import trim_control
 from citypulse.vocab import CONTAINER_CLASS, ENTRY_CLASS, INTEREST_SUFFIX, JOIN_SUFFIX
 
 
-def container_fragment(html: Column, container_class: str = CONTAINER_CLASS) -> Column:
-    """Inner markup of the first ``ul`` whose class is exactly ``container_class``.
+def container_span(html: Column, container_class: str = CONTAINER_CLASS) -> Column:
+    """Span of the first ``ul`` whose class is exactly ``container_class`` (null if none).
 
-    Comments are ignored, nested ``ul`` elements are counted, '' for an empty
-    container, null when the page is null or has no container.
+    Comments are ignored and nested ``ul`` elements are counted.
     """
     spans = element_spans(mask_comments(html), "ul", lambda head: has_class_exactly(head, container_class))
-    first = F.get(spans, 0)
+    return F.get(spans, 0)
+
+
+def container_fragment(html: Column, container_class: str = CONTAINER_CLASS) -> Column:
+    """Inner markup of the list container: '' when empty, null when there is none.
+
+    For whole tables prefer ``with_container_fragment``, which computes the
+    span once per page instead of once per use.
+    """
+    first = container_span(html, container_class)
     return F.when(first.isNotNull(), cut(html, first["inner"], first["inner_end"]))
 
 
+def with_container_fragment(pages: DataFrame, html_col: str = "html", name: str = "fragment",
+                            container_class: str = CONTAINER_CLASS) -> DataFrame:
+    """Add the container's inner markup as column ``name``.
+
+    The span is its own projected column, so the fold over the page runs once
+    (expressions holding lambdas are not shared between uses by Spark).
+    """
+    html = F.col(html_col)
+    located = pages.withColumn("_container", container_span(html, container_class))
+    span = F.col("_container")
+    return located.withColumn(
+        name, F.when(span.isNotNull(), cut(html, span["inner"], span["inner_end"]))
+    ).drop("_container")
+
+
 def entry_spans(html: Column, entry_class: str = ENTRY_CLASS) -> Column:
     """Spans of the outermost ``li`` elements with class token ``entry_class``."""
     return element_spans(mask_comments(html), "li", lambda head: has_class_token(head, entry_class))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.operators import graph, insights, learn, quality, records, reports, sketches
-from citypulse.sources.tables import read_table, shared_dir
+from citypulse.sources.tables import read_table, run_dir, shared_dir
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,10 @@ def unresolved_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.record_validation(load_records(spark, data_dir))
+    """Rows per problem; rows with a null id or a bad start go to a quarantine table."""
+    raw = load_records(spark, data_dir)
+    quality.quarantine(raw).write.mode("overwrite").parquet(run_dir(spark, "record_validation") + "/quarantine")
+    return quality.record_validation(raw)
 
 
 def exact_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
