@@ -3,21 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A zone-less timestamp written exactly as yyyy-MM-ddTHH:mm:ss.
-ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+# A zone-less timestamp written exactly as yyyy-MM-ddTHH:mm:ss (years 0001-9999).
+ISO_SECONDS = r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
 def strict_timestamp(text: Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss`` into a TIMESTAMP_NTZ; anything else is null.
 
-    Impossible dates (30 February, month 00) and other layouts give null
-    instead of an error, so one bad row never aborts a job.
+    The layout is checked by one anchored pattern; the cast then rejects
+    impossible dates and times (30 February, month 00, hour 24, second 60),
+    giving null instead of an error so one bad row never aborts a job.
     """
-    parts = [F.regexp_extract(text, ISO_SECONDS, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        text.rlike(ISO_SECONDS),
-        F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
-    )
+    return F.when(text.rlike(ISO_SECONDS), text.try_cast("timestamp_ntz"))
 
 
 def listing_day(source: Column) -> Column:
@@ -27,13 +24,8 @@ def listing_day(source: Column) -> Column:
     anything that is not a real calendar date gives null.
     """
     head = F.substring(F.substring_index(source, "/", -1), 1, 8)
-    ts = F.try_make_timestamp_ntz(
-        F.substring(head, 1, 4).cast("int"),
-        F.substring(head, 5, 2).cast("int"),
-        F.substring(head, 7, 2).cast("int"),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
-    )
-    return F.when(head.rlike(r"^\d{8}$"), ts.cast("date"))
+    iso = F.concat_ws("-", F.substring(head, 1, 4), F.substring(head, 5, 2), F.substring(head, 7, 2))
+    return F.when(head.rlike(r"^(?!0000)\d{8}$"), iso.try_cast("date"))
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
