@@ -67,12 +67,11 @@ def listing_entries(pages: DataFrame, html_col: str = "html", keys: tuple = ("pa
     """
     html = F.col(html_col)
     located = pages.select(*keys, html.alias("_html"), entry_spans(html, entry_class).alias("_spans"))
-    exploded = located.select(*keys, "_html", F.posexplode("_spans").alias("pos", "_span"))
-    return exploded.select(
-        *keys,
-        F.col("pos").cast("int").alias("pos"),
-        cut(F.col("_html"), F.col("_span.start"), F.col("_span.end")).alias("entry_html"),
+    texts = located.select(
+        *keys, F.transform("_spans", lambda s: cut(F.col("_html"), s["start"], s["end"])).alias("_entries")
     )
+    exploded = texts.select(*keys, F.posexplode("_entries").alias("pos", "entry_html"))
+    return exploded.select(*keys, F.col("pos").cast("int").alias("pos"), "entry_html")
 
 
 def _count_value(text: Column, suffix: str) -> Column:

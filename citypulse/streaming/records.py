@@ -2,9 +2,9 @@
 
 ``start_dedup`` keeps the preferred row of every event id in Spark's state
 store: a streaming ``groupBy(id).agg(min(preference))`` in update mode.
-Each micro-batch emits the ids whose state changed; they are appended as a
-change set under the batch id.  The table at any time is the preferred row
-per id over all change sets, so late or reordered rows never lose out.
+Each micro-batch emits the ids whose state changed, with their best row
+over everything read so far; those rows replace the ids' rows in a
+versioned table, so late or reordered rows never lose out.
 
 The report streams build on the same state and publish whole reports (or
 whole cell stores) as new versions after each batch.
@@ -30,17 +30,26 @@ def preferred_state(record_stream: DataFrame) -> DataFrame:
 
 
 def read_changes(spark: SparkSession, changes_root: str) -> DataFrame | None:
-    """All committed change sets of a dedup stream."""
+    """All committed change sets of a stream (one version per micro-batch)."""
     versions = committed_versions(spark, changes_root)
     if not versions:
         return None
     return spark.read.parquet(*[version_path(changes_root, v) for v in versions])
 
 
-def read_dedup(spark: SparkSession, changes_root: str) -> DataFrame | None:
+def read_dedup(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The deduplicated table as of the last committed batch."""
-    changes = read_changes(spark, changes_root)
-    return None if changes is None else rec.dedup_activities(changes)
+    return read_latest(spark, table_root)
+
+
+def fold_changes(previous: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """Replace the rows of changed ids (null id included) by their new preferred rows."""
+    changed = changed.select(*rec.ACTIVITY_COLUMNS)
+    if previous is None:
+        return changed
+    ids = changed.select(F.col("id").alias("_changed_id"))
+    kept = previous.join(ids, on=previous["id"].eqNullSafe(ids["_changed_id"]), how="left_anti")
+    return kept.select(*rec.ACTIVITY_COLUMNS).unionByName(changed)
 
 
 def _start(state: DataFrame, handler, checkpoint: str, trigger: dict):
@@ -53,32 +62,38 @@ def _start(state: DataFrame, handler, checkpoint: str, trigger: dict):
     )
 
 
-def start_dedup(record_stream: DataFrame, changes_root: str, checkpoint: str,
+def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
                 trigger: dict | None = None, on_table=None):
     """Maintain the deduplicated event table from a record stream.
 
-    ``on_table(spark, table, batch_id)`` is called after each batch's change
-    set is committed, with the table as of that batch.
+    The state store emits, per micro-batch, the ids whose preferred row may
+    have changed, already holding their best row over everything read so
+    far.  Batch ``b`` writes table version ``b`` as the latest version before
+    it with those ids' rows replaced, so the table is never rebuilt from the
+    whole history and a replayed batch rewrites the same version.
+    ``on_table(spark, table, batch_id)`` runs after each committed version.
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
-        write_version(changed, changes_root, batch_id)
+        spark = changed.sparkSession
+        earlier = [v for v in committed_versions(spark, table_root) if v < batch_id]
+        previous = spark.read.parquet(version_path(table_root, earlier[-1])) if earlier else None
+        write_version(fold_changes(previous, changed), table_root, batch_id)
         if on_table is not None:
-            spark = changed.sparkSession
-            on_table(spark, read_dedup(spark, changes_root), batch_id)
+            on_table(spark, spark.read.parquet(version_path(table_root, batch_id)), batch_id)
 
     return _start(preferred_state(record_stream), handle, checkpoint, trigger or {"availableNow": True})
 
 
-def start_level_by_type(record_stream: DataFrame, changes_root: str, report_root: str,
+def start_level_by_type(record_stream: DataFrame, table_root: str, report_root: str,
                         checkpoint: str, trigger: dict | None = None):
     """Publish the whole per-type report as a new version after each batch."""
     def publish(spark, table, batch_id):
         write_version(reports.level_by_type(table), report_root, batch_id)
 
-    return start_dedup(record_stream, changes_root, checkpoint, trigger, publish)
+    return start_dedup(record_stream, table_root, checkpoint, trigger, publish)
 
 
-def start_cell_upsert(record_stream: DataFrame, changes_root: str, store_root: str,
+def start_cell_upsert(record_stream: DataFrame, table_root: str, store_root: str,
                       checkpoint: str, trigger: dict | None = None):
     """Upsert the five reports' cells into a versioned store after each batch.
 
@@ -94,7 +109,7 @@ def start_cell_upsert(record_stream: DataFrame, changes_root: str, store_root: s
         new_cells = cell_ops.report_cells(reports.all_reports(table))
         write_version(cell_ops.report_upsert(base, new_cells), store_root, batch_id + 1)
 
-    return start_dedup(record_stream, changes_root, checkpoint, trigger, upsert)
+    return start_dedup(record_stream, table_root, checkpoint, trigger, upsert)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame | None:

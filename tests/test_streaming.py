@@ -37,8 +37,8 @@ def test_dedup_stream_with_restart(spark, odd_dir):
     recs = spark.read.parquet(f"{odd_dir}/event_records.parquet")
     for _ in _land(spark, recs, "written_at", base + "/landing"):
         stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(base + "/landing")
-        record_streams.start_level_by_type(stream, base + "/changes", base + "/report", base + "/ck").awaitTermination()
-    final = record_streams.read_dedup(spark, base + "/changes")
+        record_streams.start_level_by_type(stream, base + "/table", base + "/report", base + "/ck").awaitTermination()
+    final = record_streams.read_dedup(spark, base + "/table")
     batch = records.dedup_activities(records.typed_records(recs))
     assert _sorted(final) == _sorted(batch)
     assert _sorted(record_streams.read_published(spark, base + "/report")) == _sorted(reports.level_by_type(batch))
