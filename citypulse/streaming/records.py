@@ -37,9 +37,32 @@ def read_changes(spark: SparkSession, changes_root: str) -> DataFrame | None:
     return spark.read.parquet(*[version_path(changes_root, v) for v in versions])
 
 
+def _dedup_as_of(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
+    """The table from the latest snapshot and the change sets after it (versions < ``before``)."""
+    def upto(versions):
+        return [v for v in versions if before is None or v < before]
+
+    snapshots = upto(committed_versions(spark, f"{table_root}/snapshots"))
+    last = snapshots[-1] if snapshots else -1
+    changes = [v for v in upto(committed_versions(spark, f"{table_root}/changes")) if v > last]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(version_path(f"{table_root}/snapshots", last)))
+    if changes:
+        parts.append(spark.read.parquet(*[version_path(f"{table_root}/changes", v) for v in changes]))
+    if not parts:
+        return None
+    if len(parts) == 1 and not changes:
+        return parts[0]
+    union = parts[0].select(*rec.ACTIVITY_COLUMNS)
+    for p in parts[1:]:
+        union = union.unionByName(p.select(*rec.ACTIVITY_COLUMNS))
+    return rec.dedup_activities(union)
+
+
 def read_dedup(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The deduplicated table as of the last committed batch."""
-    return read_latest(spark, table_root)
+    return _dedup_as_of(spark, table_root)
 
 
 def fold_changes(previous: DataFrame | None, changed: DataFrame) -> DataFrame:
@@ -63,23 +86,26 @@ def _start(state: DataFrame, handler, checkpoint: str, trigger: dict):
 
 
 def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
-                trigger: dict | None = None, on_table=None):
+                trigger: dict | None = None, on_table=None, compact_every: int = 10):
     """Maintain the deduplicated event table from a record stream.
 
     The state store emits, per micro-batch, the ids whose preferred row may
     have changed, already holding their best row over everything read so
-    far.  Batch ``b`` writes table version ``b`` as the latest version before
-    it with those ids' rows replaced, so the table is never rebuilt from the
-    whole history and a replayed batch rewrites the same version.
-    ``on_table(spark, table, batch_id)`` runs after each committed version.
+    far.  A batch appends those rows as a change set (cost: the changed ids
+    only); every ``compact_every``-th batch, and every batch when
+    ``on_table(spark, table, batch_id)`` needs the whole table, folds them
+    into a snapshot instead.  Readers combine the latest snapshot with the
+    change sets after it.  A replayed batch rewrites its own version.
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        earlier = [v for v in committed_versions(spark, table_root) if v < batch_id]
-        previous = spark.read.parquet(version_path(table_root, earlier[-1])) if earlier else None
-        write_version(fold_changes(previous, changed), table_root, batch_id)
+        if on_table is None and batch_id % compact_every != 0:
+            write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
+            return
+        previous = _dedup_as_of(spark, table_root, before=batch_id)
+        write_version(fold_changes(previous, changed), f"{table_root}/snapshots", batch_id)
         if on_table is not None:
-            on_table(spark, spark.read.parquet(version_path(table_root, batch_id)), batch_id)
+            on_table(spark, spark.read.parquet(version_path(f"{table_root}/snapshots", batch_id)), batch_id)
 
     return _start(preferred_state(record_stream), handle, checkpoint, trigger or {"availableNow": True})
 

@@ -71,3 +71,13 @@ def test_daily_sightings_stream(spark, odd_dir):
         WHERE day IS NOT NULL AND written_at <= CAST(day AS TIMESTAMP) + INTERVAL 168 HOUR
         GROUP BY day, type""").fetchall()
     assert got == {(d, t): (s, e) for d, t, s, e in want_rows}
+
+
+def test_dedup_change_sets_and_compaction(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="stream-compact-")
+    recs = spark.read.parquet(f"{odd_dir}/event_records.parquet")
+    for _ in _land(spark, recs, "written_at", base + "/landing", waves=6):
+        stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(base + "/landing")
+        record_streams.start_dedup(stream, base + "/table", base + "/ck", compact_every=3).awaitTermination()
+    batch = records.dedup_activities(records.typed_records(recs))
+    assert _sorted(record_streams.read_dedup(spark, base + "/table")) == _sorted(batch)
