@@ -194,16 +194,17 @@ def daily_listing_volume(responses: DataFrame) -> DataFrame:
     )
 
 
-def crawl_frontier(days: DataFrame, types=TYPES, pages: int = 1) -> DataFrame:
+def crawl_frontier(days: DataFrame, types=TYPES, pages: int = 1, keys: tuple = ()) -> DataFrame:
     """Listing URLs to fetch: every day of ``days`` x type x the first ``pages`` offsets.
 
-    ``days`` is a one-column (``day``) frame, for example the days of a date
-    range made with ``sequence``; types and offsets are small literal arrays.
+    ``days`` holds a ``day`` column (plus any ``keys``, such as a run id), for
+    example the days of a date range made with ``sequence``; types and
+    offsets are small literal arrays exploded per day.
     """
     return days.select(
-        "day",
+        *keys, "day",
         F.explode(F.array(*[F.lit(t) for t in types])).alias("type"),
     ).select(
-        "day", "type",
+        *keys, "day", "type",
         F.explode(F.sequence(F.lit(0), F.lit((pages - 1) * PAGE_SIZE), F.lit(PAGE_SIZE))).alias("page_offset"),
     ).withColumn("url", listing_url(F.col("day"), F.col("type"), F.col("page_offset")))

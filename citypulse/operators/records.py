@@ -81,11 +81,25 @@ def event_upsert(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return dedup_activities(both)
 
 
-def calendar_projection(activities: DataFrame) -> DataFrame:
-    """Add calendar ``year`` and ``season`` (quarter 1-4) of the start date."""
+def season_of(ts: Column, rule: str = "quarter") -> Column:
+    """Season number of a timestamp.
+
+    ``quarter``: calendar quarter (January-March 1 ... October-December 4).
+    ``meteorological``: March-May 1, June-August 2, September-November 3,
+    December-February 4 (the year stays the calendar year).
+    """
+    if rule == "quarter":
+        return F.quarter(ts)
+    if rule == "meteorological":
+        return (F.floor(((F.month(ts) + 9) % 12) / 3) + 1).cast("int")
+    raise ValueError(f"unknown season rule: {rule}")
+
+
+def calendar_projection(activities: DataFrame, season_rule: str = "quarter") -> DataFrame:
+    """Add calendar ``year`` and ``season`` of the start date (null when it is null)."""
     return activities.withColumns(
         {
             "year": F.year("start_date"),
-            "season": F.quarter("start_date"),
+            "season": season_of(F.col("start_date"), season_rule),
         }
     )

@@ -84,3 +84,10 @@ def test_calendar_seasons(spark):
     proj = records.calendar_projection(_dedup(spark, rows))
     got = {r.id: (r.year, r.season) for r in proj.collect()}
     assert got == {1: (2009, 1), 2: (2009, 2), 3: (2009, 4), 4: (None, None)}
+
+
+def test_meteorological_seasons(spark):
+    rows = [record(i, start=f"2009-{m:02d}-15T10:00:00") for i, m in enumerate(range(1, 13), start=1)]
+    proj = records.calendar_projection(_dedup(spark, rows), season_rule="meteorological")
+    got = {r.id: r.season for r in proj.collect()}
+    assert [got[i] for i in range(1, 13)] == [4, 4, 1, 1, 1, 2, 2, 2, 3, 3, 3, 4]
