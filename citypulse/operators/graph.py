@@ -53,7 +53,8 @@ def connected_components(links: DataFrame, ids: DataFrame, key_cols=("norm_title
 
 def repost_groups(records: DataFrame, max_rounds: int = 100) -> DataFrame:
     """One row per distinct id: group_id (smallest id of its group) and group size."""
-    ids = records.where(F.col("id").isNotNull()).select("id").distinct()
-    groups = connected_components(repost_links(records), ids, max_rounds=max_rounds)
+    ids = records.where(F.col("id").isNotNull()).select("id").distinct().checkpoint()
+    links = repost_links(records).checkpoint()
+    groups = connected_components(links, ids, max_rounds=max_rounds)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return groups.join(sizes, on="group_id").select("id", "group_id", "size")

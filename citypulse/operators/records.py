@@ -74,11 +74,21 @@ def dedup_activities(activities: DataFrame) -> DataFrame:
 def event_upsert(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge typed sightings into a deduplicated table, keeping the preferred row per id.
 
-    Merging is the same preference aggregation over the union, so merging a
-    batch twice, or in pieces, gives the same table as deduplicating all rows.
+    Only the ids present in the batch are decided again: their existing row
+    and the batch's best rows go through the preference aggregation, and all
+    other existing rows pass through an anti-join untouched.  The batch's id
+    set is small next to the table, so adaptive execution can broadcast it
+    and the table is not shuffled.  Merging a batch twice changes nothing,
+    and merging in pieces equals deduplicating everything at once.
     """
-    both = existing.select(*ACTIVITY_COLUMNS).unionByName(batch.select(*ACTIVITY_COLUMNS))
-    return dedup_activities(both)
+    existing = existing.select(*ACTIVITY_COLUMNS)
+    best_new = dedup_activities(batch.select(*ACTIVITY_COLUMNS))
+    touched = best_new.select(F.col("id").alias("_touched"))
+    key = existing["id"].eqNullSafe(touched["_touched"])
+    untouched = existing.join(touched, on=key, how="left_anti")
+    contested = existing.join(touched, on=key, how="left_semi")
+    decided = dedup_activities(contested.unionByName(best_new))
+    return untouched.unionByName(decided)
 
 
 def season_of(ts: Column, rule: str = "quarter") -> Column:

@@ -24,3 +24,11 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, sql, which, request):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_event_upsert_equals_dedup_sql(spark, which, request):
+    from citypulse.plans import analysis_sql
+
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(store.event_upsert(spark, data_dir), data_dir, analysis_sql.DEDUP_ACTIVITIES_SQL)
