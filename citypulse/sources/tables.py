@@ -14,17 +14,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder: the session's checkpoint directory.
 
     Jobs write their outputs and lineage cuts below it, so that every
-    executor sees them.  It is read from the session, never invented here.
+    executor sees them.  It is read from the session (``spark.checkpoint.dir``
+    or the context's checkpoint directory).  Only when Spark runs on one
+    machine (a ``local`` master) and none is set, a fresh temporary folder
+    is used; on a cluster a missing setting is an error.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    found = sc_dir or conf_dir
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
-    if not sc_dir:
-        spark.sparkContext.setCheckpointDir(found)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder all executors can reach")
+        import tempfile
+
+        found = tempfile.mkdtemp(prefix="citypulse-") + "/checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
