@@ -99,7 +99,9 @@ def _entry_count(fragment: Column) -> Column:
 
 def crawl_coverage(responses: DataFrame) -> DataFrame:
     """Per list: fetches, pages, failures, retried pages, proper end, kept entries."""
-    walked = walk_lists(responses)
+    walked = walk_lists(responses).withColumn(
+        "page_entries", F.when(F.col("kept"), _entry_count(F.col("fragment"))).otherwise(0)
+    )
     stop_row = F.col("stops") & ~F.col("ended_before")
     return walked.groupBy(*LIST_KEYS).agg(
         F.count(F.lit(1)).alias("fetches"),
@@ -107,7 +109,7 @@ def crawl_coverage(responses: DataFrame) -> DataFrame:
         F.count(F.when(is_failure(F.col("status")), 1)).alias("errors"),
         F.countDistinct(F.when(~F.col("is_latest"), F.col("page_offset"))).alias("retried"),
         F.max(stop_row & F.coalesce(F.col("status") == 200, F.lit(False))).alias("ended"),
-        F.sum(F.when(F.col("kept"), _entry_count(F.col("fragment"))).otherwise(0)).cast("bigint").alias("entries"),
+        F.sum("page_entries").cast("bigint").alias("entries"),
     ).withColumn("ended", F.coalesce(F.col("ended"), F.lit(False)))
 
 

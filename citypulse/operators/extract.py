@@ -70,8 +70,12 @@ def listing_entries(pages: DataFrame, html_col: str = "html", keys: tuple = ("pa
     texts = located.select(
         *keys, F.transform("_spans", lambda s: cut(F.col("_html"), s["start"], s["end"])).alias("_entries")
     )
-    exploded = texts.select(*keys, F.posexplode("_entries").alias("pos", "entry_html"))
-    return exploded.select(*keys, F.col("pos").cast("int").alias("pos"), "entry_html")
+    # The outer form keeps Spark from inferring a non-empty-array filter, which
+    # would run the span fold a second time; empty pages are dropped after.
+    exploded = texts.select(*keys, F.posexplode_outer("_entries").alias("pos", "entry_html"))
+    return exploded.where(F.col("pos").isNotNull()).select(
+        *keys, F.col("pos").cast("int").alias("pos"), "entry_html"
+    )
 
 
 def _count_value(text: Column, suffix: str) -> Column:
