@@ -39,7 +39,9 @@ def mask_comments(html: Column) -> Column:
 
 def strip_comments(html: Column) -> Column:
     """Remove HTML comments (an unclosed one runs to the end)."""
-    return F.regexp_replace(html, r"<!--[\s\S]*?(?:-->|$)", "")
+    return F.when(
+        F.instr(html, "<!--") > 0, F.regexp_replace(html, r"<!--[\s\S]*?(?:-->|$)", "")
+    ).otherwise(html)
 
 
 def strip_tags(html: Column) -> Column:
@@ -89,6 +91,20 @@ def start_tag_where(html: Column, attr: str, value: str) -> Column:
     return F.nullif(F.regexp_extract(html, pattern, 0), F.lit(""))
 
 
+ITEMPROP_TAG = r"""(?is)<[a-z][a-z0-9]*\b[^>]*?\sitemprop\s*=\s*(["'])[^"']*\1[^>]*>"""
+
+
+def itemprop_tags(html: Column) -> Column:
+    """Every start tag carrying an ``itemprop`` attribute, in document order (one scan)."""
+    return F.regexp_extract_all(html, F.lit(ITEMPROP_TAG), F.lit(0))
+
+
+def pick_itemprop(tags: Column, prop: str) -> Column:
+    """First tag of ``itemprop_tags`` whose itemprop is exactly ``prop``; null if none."""
+    pattern = r"(?is)^<[^>]*?\sitemprop" + _quoted(prop)
+    return F.get(F.filter(tags, lambda t: t.rlike(pattern)), 0)
+
+
 def inner_where(html: Column, attr: str, value: str, token: bool = False) -> Column:
     """Inner markup of the first element whose ``attr`` matches; null if none.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from citypulse.functions.dates import strict_timestamp
 from citypulse.functions.html import (
     attr_value, child_texts, cut, decode_entities, element_spans, has_class_exactly,
-    has_class_token, inner_text, inner_where, last_segment_id, mask_comments,
-    start_tag_where, strip_comments,
+    has_class_token, inner_text, inner_where, itemprop_tags, last_segment_id, mask_comments,
+    pick_itemprop, start_tag_where, strip_comments,
 )
 from citypulse.functions.text import trim_control
 from citypulse.vocab import CONTAINER_CLASS, ENTRY_CLASS, INTEREST_SUFFIX, JOIN_SUFFIX
@@ -96,14 +96,16 @@ def _raw_parts(entries: DataFrame, keys: tuple) -> DataFrame:
     """
     stripped = entries.select(*keys, strip_comments(F.col("entry_html")).alias("_h"))
     h = F.col("_h")
-    return stripped.select(
+    tagged = stripped.select(*keys, "_h", itemprop_tags(h).alias("_props"))
+    props = F.col("_props")
+    return tagged.select(
         *keys,
-        start_tag_where(h, "itemprop", "url").alias("_url_tag"),
+        pick_itemprop(props, "url").alias("_url_tag"),
         inner_where(h, "itemprop", "summary").alias("_summary"),
         child_texts(inner_where(h, "class", "counts", token=True), "span").alias("_spans"),
-        start_tag_where(h, "itemprop", "location").alias("_loc_tag"),
-        start_tag_where(h, "itemprop", "startDate").alias("_start_tag"),
-        start_tag_where(h, "itemprop", "endDate").alias("_end_tag"),
+        pick_itemprop(props, "location").alias("_loc_tag"),
+        pick_itemprop(props, "startDate").alias("_start_tag"),
+        pick_itemprop(props, "endDate").alias("_end_tag"),
         inner_where(h, "class", "title", token=True).alias("_title_block"),
         inner_where(h, "class", "fee", token=True).alias("_fee_block"),
     )
