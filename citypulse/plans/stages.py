@@ -10,9 +10,8 @@ once even though five reports and a printout read them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import cells, enrich, extract, records, reports
+from citypulse.operators import cells, crawl, enrich, extract, records, reports
 from citypulse.plans.crawl import append_error_log, archive_pages, load_responses
-from citypulse.operators import crawl
 from citypulse.sources.archive import scan_files
 from citypulse.sources.records_json import records_from_json, records_to_json
 from citypulse.sources.tables import read_table, run_dir

@@ -45,19 +45,16 @@ def _dedup_as_of(spark: SparkSession, table_root: str, before: int | None = None
     snapshots = upto(committed_versions(spark, f"{table_root}/snapshots"))
     last = snapshots[-1] if snapshots else -1
     changes = [v for v in upto(committed_versions(spark, f"{table_root}/changes")) if v > last]
-    parts = []
-    if snapshots:
-        parts.append(spark.read.parquet(version_path(f"{table_root}/snapshots", last)))
-    if changes:
-        parts.append(spark.read.parquet(*[version_path(f"{table_root}/changes", v) for v in changes]))
-    if not parts:
+    if not snapshots and not changes:
         return None
-    if len(parts) == 1 and not changes:
-        return parts[0]
-    union = parts[0].select(*rec.ACTIVITY_COLUMNS)
-    for p in parts[1:]:
-        union = union.unionByName(p.select(*rec.ACTIVITY_COLUMNS))
-    return rec.dedup_activities(union)
+    snapshot = spark.read.parquet(version_path(f"{table_root}/snapshots", last)) if snapshots else None
+    if not changes:
+        return snapshot
+    later = spark.read.parquet(*[version_path(f"{table_root}/changes", v) for v in changes])
+    rows = later.select(*rec.ACTIVITY_COLUMNS)
+    if snapshot is not None:
+        rows = snapshot.select(*rec.ACTIVITY_COLUMNS).unionByName(rows)
+    return rec.dedup_activities(rows)
 
 
 def read_dedup(spark: SparkSession, table_root: str) -> DataFrame | None:
