@@ -6,17 +6,16 @@ Each micro-batch emits the ids whose state changed, with their best row
 over everything read so far; those rows replace the ids' rows in a
 versioned table, so late or reordered rows never lose out.
 
-The report streams build on the same state and publish whole reports (or
-whole cell stores) as new versions after each batch.
+Report streams that publish after every batch live in
+``citypulse.streaming.incremental``: they fold only the changed rows into a
+small keyed state instead of re-aggregating the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions.dates import listing_day
-from citypulse.operators import cells as cell_ops
 from citypulse.operators import records as rec
-from citypulse.operators import reports
 from citypulse.sources.versions import (
     committed_versions, read_latest, version_path, write_version,
 )
@@ -107,39 +106,6 @@ def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
     return _start(preferred_state(record_stream), handle, checkpoint, trigger or {"availableNow": True})
 
 
-def start_level_by_type(record_stream: DataFrame, table_root: str, report_root: str,
-                        checkpoint: str, trigger: dict | None = None):
-    """Publish the whole per-type report as a new version after each batch."""
-    def publish(spark, table, batch_id):
-        write_version(reports.level_by_type(table), report_root, batch_id)
-
-    return start_dedup(record_stream, table_root, checkpoint, trigger, publish)
-
-
-def start_cell_upsert(record_stream: DataFrame, table_root: str, store_root: str,
-                      checkpoint: str, trigger: dict | None = None):
-    """Upsert the five reports' cells into a versioned store after each batch.
-
-    Version 0 of the store must hold the starting cells before the stream
-    starts.  Batch ``b`` writes version ``b + 1`` as version 0 upserted with
-    the cells of the reports over every row read so far.  Cells that an
-    earlier batch produced but the current reports no longer do (row ids
-    shift as groups appear) are thereby retracted, and a replayed batch
-    rewrites the same version, so each batch's upsert is all or nothing.
-    """
-    def upsert(spark, table, batch_id):
-        base = spark.read.parquet(version_path(store_root, 0))
-        new_cells = cell_ops.report_cells(reports.all_reports(table))
-        write_version(cell_ops.report_upsert(base, new_cells), store_root, batch_id + 1)
-
-    return start_dedup(record_stream, table_root, checkpoint, trigger, upsert)
-
-
-def read_published(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of a published report or store."""
-    return read_latest(spark, root)
-
-
 def daily_sightings_state(record_stream: DataFrame, max_late_hours: int = 168) -> DataFrame:
     """Running sightings per (listing day, type, id), late rows dropped by a per-row rule.
 

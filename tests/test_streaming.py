@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import crawl, records, reports
 from citypulse.streaming import crawl as crawl_streams
+from citypulse.streaming import incremental
 from citypulse.streaming import records as record_streams
 
 
@@ -37,11 +38,28 @@ def test_dedup_stream_with_restart(spark, odd_dir):
     recs = spark.read.parquet(f"{odd_dir}/event_records.parquet")
     for _ in _land(spark, recs, "written_at", base + "/landing"):
         stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(base + "/landing")
-        record_streams.start_level_by_type(stream, base + "/table", base + "/report", base + "/ck").awaitTermination()
+        record_streams.start_dedup(stream, base + "/table", base + "/ck").awaitTermination()
     final = record_streams.read_dedup(spark, base + "/table")
+    assert _sorted(final) == _sorted(records.dedup_activities(records.typed_records(recs)))
+
+
+def test_incremental_report_stream_with_restart(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="stream-incremental-")
+    recs = spark.read.parquet(f"{odd_dir}/event_records.parquet")
+    for _ in _land(spark, recs, "written_at", base + "/landing"):
+        stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(base + "/landing")
+        incremental.start_reduce(stream, base + "/reduced", base + "/ck1").awaitTermination()
+        incremental.start_contributions(spark, base + "/reduced", base + "/state",
+                                        incremental.publish_level_by_type(base + "/report"),
+                                        base + "/ck2").awaitTermination()
     batch = records.dedup_activities(records.typed_records(recs))
-    assert _sorted(final) == _sorted(batch)
-    assert _sorted(record_streams.read_published(spark, base + "/report")) == _sorted(reports.level_by_type(batch))
+    assert _sorted(incremental.read_report(spark, base + "/report")) == _sorted(reports.level_by_type(batch))
+
+
+def test_keyed_state_gives_all_five_reports(spark, odd_dir):
+    batch = records.dedup_activities(records.typed_records(spark.read.parquet(f"{odd_dir}/event_records.parquet")))
+    state = incremental.fold_state(None, batch.withColumn("sign", F.lit(1)))
+    assert _sorted(incremental.reports_from_state(state)) == _sorted(reports.all_reports(batch))
 
 
 def test_error_log_stream_with_restart(spark, odd_dir):
