@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.dates import listing_day
 from citypulse.operators import records as rec
 from citypulse.sources.versions import (
-    committed_versions, read_latest, version_path, write_version,
+    committed_versions, version_path, write_version,
 )
 
 
