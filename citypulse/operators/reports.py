@@ -105,24 +105,65 @@ ALL_REPORT_COLUMNS = (
 )
 
 
+# Keys of each report in ``REPORTS`` order, and the column whose non-null values ``total`` counts.
+REPORT_KEYS = (
+    ("group", ("type",), "people_interested"),
+    ("location", ("location",), "people_interested"),
+    ("location_group", ("location", "type"), "people_interested"),
+    ("y_s_group", ("type", "year", "season"), "year"),
+    ("s_group", ("location", "season"), "season"),
+)
+
+
 def all_reports(activities: DataFrame) -> DataFrame:
     """The five reports of one deduplicated activity set, tagged by sink table.
 
-    All five branches read the same ``activities`` plan; Spark reuses its
-    exchange, so the deduplication shuffle runs once.  Key columns a report
-    lacks are null.
+    One ``GROUPING SETS`` aggregation computes all five: the activities are
+    read once, expanded once per report and partially aggregated before a
+    single shuffle.  Rows are then numbered with one window partitioned by
+    report, ordered by that report's keys (each report's rows are bounded by
+    its key cardinality).  Key columns a report lacks are null.
     """
-    parts = []
-    for table, build, cap in REPORTS:
-        rep = build(activities, cap)
-        cols = [F.lit(table).alias("report")]
-        for name, dtype in ALL_REPORT_COLUMNS:
-            cols.append((F.col(name) if name in rep.columns else F.lit(None)).cast(dtype).alias(name))
-        parts.append(rep.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    key_cols = ("type", "location", "year", "season")
+    projected = calendar_projection(activities)
+    agg = projected.groupingSets([list(keys) for _, keys, _ in REPORT_KEYS], *key_cols).agg(
+        F.grouping_id(*key_cols).alias("_set"),
+        F.count("people_interested").alias("_n_people_interested"),
+        F.count("year").alias("_n_year"),
+        F.count("season").alias("_n_season"),
+        F.sum("people_interested").alias("pinum"),
+        F.sum("people_join").alias("pjnum"),
+    )
+
+    def set_id(keys):
+        return sum(1 << (len(key_cols) - 1 - i) for i, k in enumerate(key_cols) if k not in keys)
+
+    def per_report(values: dict) -> Column:
+        expr = None
+        for table, keys, _ in REPORT_KEYS:
+            if table in values:
+                cond = F.col("_set") == set_id(keys)
+                expr = F.when(cond, values[table]) if expr is None else expr.when(cond, values[table])
+        return expr
+
+    tagged = agg.select(
+        "*",
+        per_report({t: F.lit(t) for t, _, _ in REPORT_KEYS}).alias("report"),
+        per_report({t: F.col(f"_n_{c}") for t, _, c in REPORT_KEYS}).alias("total"),
+        # Sort keys in each report's own key order: text, text, integer, integer.
+        per_report({t: F.col(keys[0]) for t, keys, _ in REPORT_KEYS}).alias("_k1"),
+        per_report({"location_group": F.col("type")}).alias("_k2s"),
+        per_report({"y_s_group": F.col("year"), "s_group": F.col("season")}).alias("_k2i"),
+        per_report({"y_s_group": F.col("season")}).alias("_k3"),
+    )
+    order = Window.partitionBy("report").orderBy(*key_order(["_k1", "_k2s", "_k2i", "_k3"]))
+    numbered = tagged.withColumn("id", F.row_number().over(order).cast("bigint")).withColumn(
+        "level", mean_people(F.col("total"), F.col("pinum"), F.col("pjnum")))
+    capped = [t for t, _, cap in REPORTS if cap is not None]
+    kept = numbered.where(~F.col("report").isin(capped) | (F.col("id") <= 200))
+    return kept.select(
+        "report", *[F.col(name).cast(dtype).alias(name) for name, dtype in ALL_REPORT_COLUMNS]
+    )
 
 
 def dump(report: DataFrame, n: int = 200) -> None:
