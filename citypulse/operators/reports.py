@@ -47,19 +47,22 @@ def report_limit(report: DataFrame, n: int | None = 200, id_col: str = "id") ->
 
 
 def popularity(activities: DataFrame, keys: Sequence[str], counted: str,
-               cap: int | None = None) -> DataFrame:
+               cap: int | None = None, interest_weight: float = 1.0,
+               join_weight: float = 1.0) -> DataFrame:
     """Generic popularity report of ``activities`` grouped by ``keys``.
 
     ``total`` counts the non-null values of ``counted``; sums skip nulls and
-    are null when a group has no value.  Output columns: id, keys, total,
-    pinum, pjnum, level.
+    are null when a group has no value.  ``level`` weighs interest and
+    attendance by the given weights (both 1 by default).  Output columns:
+    id, keys, total, pinum, pjnum, level.
     """
     agg = activities.groupBy(*keys).agg(
         F.count(counted).alias("total"),
         F.sum("people_interested").alias("pinum"),
         F.sum("people_join").alias("pjnum"),
     )
-    scored = agg.withColumn("level", mean_people(F.col("total"), F.col("pinum"), F.col("pjnum")))
+    scored = agg.withColumn("level", mean_people(F.col("total"), F.col("pinum"), F.col("pjnum"),
+                                                 interest_weight, join_weight))
     numbered = report_row_ids(scored, keys)
     return report_limit(numbered, cap).select("id", *keys, "total", "pinum", "pjnum", "level")
 

@@ -84,3 +84,10 @@ def test_all_reports_parts_equal_each_report(spark, small_dir):
     sums = {t: tagged.where(F.col("report") == t).agg(F.sum("pinum"), F.sum("pjnum")).collect()[0]
             for t in ("y_s_group", "s_group")}
     assert tuple(sums["y_s_group"]) == tuple(sums["s_group"])
+
+
+def test_level_weights(samples):
+    from citypulse.operators.reports import popularity
+
+    rows = {r.type: r.level for r in popularity(samples, ["type"], "people_interested", 200, 2.0, 0.5).collect()}
+    assert rows == {"drama": (2 * 6 + 0.5 * 14) / 10, "exhibition": (2 * 646 + 0.5 * 905) / 6}
