@@ -1,45 +1,38 @@
 """Incremental popularity reports over a record stream.
 
 Publishing a report by re-aggregating the whole deduplicated table costs
-the table's size on every micro-batch.  This version costs what changed:
-
-1. ``start_reduce``: each micro-batch of raw records is reduced to one
-   preferred row per id with the grouped ``min`` of
-   ``operators.records.dedup_activities`` (partial aggregation, so a hot id
-   is one row per map task) and appended to a folder.  Appending the same
-   rows again after a restart is harmless: a minimum is idempotent.
-2. ``start_contributions``: a stateful operator keyed by id
-   (``applyInPandasWithState``) keeps each id's preferred row.  When a
-   micro-batch brings a better row, it emits the old row with sign -1 and
-   the new one with sign +1; otherwise nothing.  Each id's group holds at
-   most one reduced row per reduce batch, never the raw sightings.
-3. A per-batch sink adds the signed contributions to a small state per
-   report key (rows, counted rows, counts and sums of interest and
-   attendance) for all five reports, and publishes whole reports (or the
-   whole cell store) as a new version.  The state has one row per report
-   key, bounded by types x districts x years x seasons.
+the table's size on every micro-batch.  ``start_incremental`` costs what
+the batch touches instead.  For each micro-batch of raw records:
+
+1. the batch is reduced to one preferred row per id with the grouped
+   ``min`` of ``operators.records.dedup_activities`` (partial aggregation,
+   so a hot id is one row per map task);
+2. the current rows of those ids are taken from the deduplicated table as
+   of the previous batch (a semi-join whose id side is small enough for
+   adaptive execution to broadcast, so the table is not shuffled), and the
+   preferred row of each touched id is decided again;
+3. ids whose preferred row changed are appended to the table as the
+   batch's change set (every ``compact_every``-th batch also folds the
+   table into a snapshot);
+4. the changed ids' old rows (sign -1) and new rows (sign +1) are added to
+   a small state per report key of all five reports (rows, counted rows,
+   counts and sums of interest and attendance), and whole reports (or the
+   whole cell store) are published as a new version.
+
+Every write is keyed by the batch id and computed from earlier versions
+only, so a replayed batch rewrites the same versions.  All work runs in
+the JVM; nothing is evaluated per id in Python.
 """
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from citypulse.operators import cells as cell_ops
 from citypulse.operators import records as rec
 from citypulse.operators.reports import ALL_REPORT_COLUMNS, mean_people, report_row_ids
 from citypulse.sources.versions import committed_versions, read_latest, version_path, write_version
+from citypulse.streaming.records import table_as_of, fold_changes
 
-# The state function runs in Python workers; ship its code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = "title string, location string, start_date timestamp_ntz, end_date timestamp_ntz, " \
-               "type string, people_join int, people_interested int"
-DELTA_SCHEMA = rec.ACTIVITY_SCHEMA + ", sign int"
 # Sink table of each report: its keys, the column whose non-null values ``total`` counts, its cap.
 REPORT_KEYS = (
     ("group", ("type",), "people_interested", 200),
@@ -52,73 +45,6 @@ KEY_COLUMNS = (("type", "string"), ("location", "string"), ("year", "int"), ("se
 SUMS = ("rows", "n_counted", "n_pi", "s_pi", "n_pj", "s_pj")
 
 
-def start_reduce(record_stream: DataFrame, reduced_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Append each micro-batch's preferred row per id to ``reduced_dir``."""
-    def reduce(batch: DataFrame, batch_id: int) -> None:
-        rec.dedup_activities(rec.typed_records(batch)).write.mode("append").parquet(reduced_dir)
-
-    return (record_stream.writeStream.foreachBatch(reduce).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def _missing(v) -> bool:
-    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
-
-
-def _preference(row: tuple) -> tuple:
-    """Sort key of a (title, location, start, end, type, join, interest) row; smaller is preferred."""
-    title, location, start, end, type_, join, interest = row
-
-    def desc(v):
-        return (True, 0) if _missing(v) else (False, -int(v))
-
-    def asc(v):
-        return (True, "") if _missing(v) else (False, v)
-
-    return desc(join) + desc(interest) + asc(title) + asc(location) + asc(start) + asc(end) + asc(type_)
-
-
-_FIELDS = ("title", "location", "start_date", "end_date", "type", "people_join", "people_interested")
-
-
-def _clean(v):
-    if _missing(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _track(key, batches, state):
-    best = tuple(state.get) if state.exists else None
-    start = best
-    for pdf in batches:
-        for row in pdf[list(_FIELDS)].itertuples(index=False, name=None):
-            row = tuple(_clean(v) for v in row)
-            if best is None or _preference(row) < _preference(best):
-                best = row
-    if best is None or best == start:
-        return
-    state.update(best)
-    out = [dict(zip(("id",) + _FIELDS + ("sign",), (key[0],) + best + (1,)))]
-    if start is not None:
-        out.append(dict(zip(("id",) + _FIELDS + ("sign",), (key[0],) + start + (-1,))))
-    frame = pd.DataFrame(out, columns=["id", *_FIELDS, "sign"])
-    frame["id"] = frame["id"].astype("Int64")
-    for col in ("people_join", "people_interested", "sign"):
-        frame[col] = frame[col].astype("Int32")
-    yield frame
-
-
-def contributions(reduced_stream: DataFrame) -> DataFrame:
-    """Signed old/new preferred rows of the ids whose preferred row changed."""
-    return reduced_stream.groupBy("id").applyInPandasWithState(
-        _track, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
 def keyed_deltas(deltas: DataFrame) -> DataFrame:
     """Signed contributions of changed rows to every report key of the five reports."""
     projected = rec.calendar_projection(deltas)
@@ -188,19 +114,45 @@ def level_by_type_from_state(state: DataFrame) -> DataFrame:
         F.col("report") == "group").select("id", "type", "total", "pinum", "pjnum", "level")
 
 
-def start_contributions(spark: SparkSession, reduced_dir: str, state_root: str, publish,
-                        checkpoint: str, trigger: dict | None = None):
-    """Fold signed contributions into the keyed state; ``publish(spark, state, batch_id)`` after each batch."""
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        session = deltas.sparkSession
-        earlier = [v for v in committed_versions(session, state_root) if v < batch_id]
-        previous = session.read.parquet(version_path(state_root, earlier[-1])) if earlier else None
-        write_version(fold_state(previous, deltas), state_root, batch_id)
-        publish(session, session.read.parquet(version_path(state_root, batch_id)), batch_id)
-
-    stream = spark.readStream.schema(rec.ACTIVITY_SCHEMA).parquet(reduced_dir)
-    return (contributions(stream).writeStream.outputMode("update").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+def _null_safe_equal(left: DataFrame, right: DataFrame, columns) -> Column:
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def start_incremental(record_stream: DataFrame, table_root: str, state_root: str, publish,
+                      checkpoint: str, trigger: dict | None = None, compact_every: int = 10):
+    """Maintain the deduplicated table and the keyed report state; ``publish(spark, state, batch_id)``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        best_new = rec.dedup_activities(rec.typed_records(batch))
+        previous = table_as_of(spark, table_root, before=batch_id)
+        if previous is None:
+            changed = best_new
+        else:
+            touched = best_new.select(F.col("id").alias("_tid"))
+            old = previous.join(touched, on=previous["id"].eqNullSafe(touched["_tid"]), how="left_semi")
+            decided = rec.dedup_activities(old.unionByName(best_new))
+            changed = decided.join(old, on=_null_safe_equal(decided, old, rec.ACTIVITY_COLUMNS),
+                                   how="left_anti")
+        write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
+        changed = spark.read.parquet(version_path(f"{table_root}/changes", batch_id))
+        if batch_id % compact_every == 0:
+            write_version(fold_changes(previous, changed), f"{table_root}/snapshots", batch_id)
+        deltas = changed.withColumn("sign", F.lit(1))
+        if previous is not None:
+            ids = changed.select(F.col("id").alias("_cid"))
+            retracted = previous.join(ids, on=previous["id"].eqNullSafe(ids["_cid"]), how="left_semi")
+            deltas = deltas.unionByName(retracted.select(*rec.ACTIVITY_COLUMNS).withColumn("sign", F.lit(-1)))
+        earlier = [v for v in committed_versions(spark, state_root) if v < batch_id]
+        prior_state = spark.read.parquet(version_path(state_root, earlier[-1])) if earlier else None
+        write_version(fold_state(prior_state, deltas), state_root, batch_id)
+        publish(spark, spark.read.parquet(version_path(state_root, batch_id)), batch_id)
+
+    return (record_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def publish_level_by_type(report_root: str):

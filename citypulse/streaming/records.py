@@ -36,7 +36,7 @@ def read_changes(spark: SparkSession, changes_root: str) -> DataFrame | None:
     return spark.read.parquet(*[version_path(changes_root, v) for v in versions])
 
 
-def _dedup_as_of(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
+def table_as_of(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
     """The table from the latest snapshot and the change sets after it (versions < ``before``)."""
     def upto(versions):
         return [v for v in versions if before is None or v < before]
@@ -58,7 +58,7 @@ def _dedup_as_of(spark: SparkSession, table_root: str, before: int | None = None
 
 def read_dedup(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The deduplicated table as of the last committed batch."""
-    return _dedup_as_of(spark, table_root)
+    return table_as_of(spark, table_root)
 
 
 def fold_changes(previous: DataFrame | None, changed: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
         if batch_id % compact_every != 0:
             write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
         else:
-            previous = _dedup_as_of(spark, table_root, before=batch_id)
+            previous = table_as_of(spark, table_root, before=batch_id)
             write_version(fold_changes(previous, changed), f"{table_root}/snapshots", batch_id)
         if on_table is not None:
-            on_table(spark, _dedup_as_of(spark, table_root, before=batch_id + 1), batch_id)
+            on_table(spark, table_as_of(spark, table_root, before=batch_id + 1), batch_id)
 
     return _start(preferred_state(record_stream), handle, checkpoint, trigger or {"availableNow": True})
 

@@ -48,12 +48,12 @@ def test_incremental_report_stream_with_restart(spark, odd_dir):
     recs = spark.read.parquet(f"{odd_dir}/event_records.parquet")
     for _ in _land(spark, recs, "written_at", base + "/landing"):
         stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(base + "/landing")
-        incremental.start_reduce(stream, base + "/reduced", base + "/ck1").awaitTermination()
-        incremental.start_contributions(spark, base + "/reduced", base + "/state",
-                                        incremental.publish_level_by_type(base + "/report"),
-                                        base + "/ck2").awaitTermination()
+        incremental.start_incremental(stream, base + "/table", base + "/state",
+                                      incremental.publish_level_by_type(base + "/report"), base + "/ck",
+                                      compact_every=3).awaitTermination()
     batch = records.dedup_activities(records.typed_records(recs))
     assert _sorted(incremental.read_report(spark, base + "/report")) == _sorted(reports.level_by_type(batch))
+    assert _sorted(record_streams.read_dedup(spark, base + "/table")) == _sorted(batch)
 
 
 def test_keyed_state_gives_all_five_reports(spark, odd_dir):
