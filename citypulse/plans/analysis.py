@@ -112,7 +112,7 @@ def unresolved_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per problem; rows with a null id or a bad start go to a quarantine table."""
     raw = load_records(spark, data_dir)
-    quality.quarantine(raw).write.mode("overwrite").parquet(run_dir(spark, "record_validation") + "/quarantine")
+    quality.quarantine(raw).write.parquet(run_dir(spark, "record_validation") + "/quarantine")
     return quality.record_validation(raw)
 
 

@@ -51,18 +51,17 @@ def archive_to_records(spark: SparkSession, source_dir: str, output_dir: str, re
     require_dir(spark, source_dir, "source")
     require_dir(spark, output_dir, "output", must_exist=False)
     pages = scan_files(spark, source_dir)
-    parse_pages(pages, gazetteer).write.mode("overwrite").parquet(stage_dir)
+    parse_pages(pages, gazetteer).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
     accepted = staged.where(F.col("reason").isNull()).select(*EXTRACTED_COLUMNS)
     records_to_json(accepted, output_dir)
-    staged.where(F.col("reason").isNotNull()).select("path", "pos", "reason").write.mode(
-        "overwrite").parquet(rejects_dir)
+    staged.where(F.col("reason").isNotNull()).select("path", "pos", "reason").write.parquet(rejects_dir)
     return accepted
 
 
 def reports_from_json(spark: SparkSession, records_dir: str, dedup_dir: str) -> DataFrame:
     """The five reports over JSON records: read by name, deduplicate once, report."""
-    records.dedup_activities(records_from_json(spark, records_dir)).write.mode("overwrite").parquet(dedup_dir)
+    records.dedup_activities(records_from_json(spark, records_dir)).write.parquet(dedup_dir)
     return reports.all_reports(spark.read.parquet(dedup_dir))
 
 
@@ -87,14 +86,14 @@ def analysis_to_cells(spark: SparkSession, activities_raw: DataFrame, existing_c
                       work_dir: str, show: bool = True) -> DataFrame:
     """Analysis stage: dedup once, five reports, print the capped location_group report,
     and upsert the report cells into the existing store, written as a new store."""
-    records.dedup_activities(activities_raw).write.mode("overwrite").parquet(f"{work_dir}/dedup")
+    records.dedup_activities(activities_raw).write.parquet(f"{work_dir}/dedup")
     dedup = spark.read.parquet(f"{work_dir}/dedup")
     tagged = reports.all_reports(dedup)
-    tagged.write.mode("overwrite").parquet(f"{work_dir}/reports")
+    tagged.write.parquet(f"{work_dir}/reports")
     tagged = spark.read.parquet(f"{work_dir}/reports")
     if show:
         reports.dump(tagged.where(F.col("report") == "location_group")
                      .select("id", "location", "type", "level").orderBy("id"), 200)
     merged = cells.report_upsert(existing_cells, cells.report_cells(tagged))
-    merged.write.mode("overwrite").parquet(f"{work_dir}/store")
+    merged.write.parquet(f"{work_dir}/store")
     return spark.read.parquet(f"{work_dir}/store")

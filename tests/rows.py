@@ -1,4 +1,4 @@
-"""Small hand-built record tables for edge-case tests."""
+"""Small hand-built record tables for edge-case tests; every row is made up for the tests."""
 
 import datetime
 
