@@ -8,3 +8,12 @@ FETCH_STATUS_SUMMARY_SQL = """
 WITH c AS (SELECT run_id, status, count(*) AS fetches, min(fetched_at) AS first_at, max(fetched_at) AS last_at
            FROM crawl_responses GROUP BY run_id, status)
 SELECT *, CAST(fetches AS DOUBLE) / sum(fetches) OVER (PARTITION BY run_id) AS share FROM c"""
+
+CRAWL_FRONTIER_SQL = """
+WITH runs AS (SELECT run_id, min(day) AS first_day, max(day) AS last_day FROM crawl_responses GROUP BY run_id),
+days AS (SELECT run_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM runs),
+types AS (SELECT * FROM (VALUES ('music'), ('drama'), ('salon'), ('party'), ('film'), ('exhibition'),
+                                ('commonweal'), ('travel'), ('sports'), ('others')) t(type))
+SELECT run_id, day, type, 0 AS page_offset,
+       'https://city.example.org/events/' || strftime(day, '%Y%m%d') || '-' || type || '?start=0' AS url
+FROM days CROSS JOIN types"""

@@ -14,6 +14,7 @@ CASES = [
     (store.extract_pending_pages, store_sql.EXTRACT_PENDING_PAGES_SQL),
     (crawl.fetch_errors, crawl_sql.FETCH_ERRORS_SQL),
     (crawl.fetch_status_summary, crawl_sql.FETCH_STATUS_SUMMARY_SQL),
+    (crawl.crawl_frontier, crawl_sql.CRAWL_FRONTIER_SQL),
     (extraction.gazetteer_from_responses, extraction_sql.GAZETTEER_FROM_RESPONSES_SQL),
     (extraction.type_from_path, extraction_sql.TYPE_FROM_PATH_SQL),
 ]

@@ -8,6 +8,7 @@ from citypulse.operators import crawl, records, reports
 from citypulse.streaming import crawl as crawl_streams
 from citypulse.streaming import incremental
 from citypulse.streaming import records as record_streams
+from citypulse.streaming.records_sql import DAILY_SIGHTINGS_SQL
 
 
 def _land(spark, table, order_col, landing, waves=4):
@@ -81,13 +82,7 @@ def test_daily_sightings_stream(spark, odd_dir):
         record_streams.start_daily_sightings(stream, base + "/changes", base + "/ck").awaitTermination()
     got = {(r.listing_day, r.type): (r.sightings, r.events)
            for r in record_streams.read_daily_sightings(spark, base + "/changes").collect()}
-    want_rows = duckdb.sql(rf"""
-        WITH d AS (SELECT *, CASE WHEN regexp_full_match(substr(regexp_extract(source, '[^/]*$'), 1, 8), '\d{{8}}')
-                              THEN CAST(try_strptime(substr(regexp_extract(source, '[^/]*$'), 1, 8), '%Y%m%d') AS DATE) END AS day
-                   FROM '{odd_dir}/event_records.parquet')
-        SELECT day, type, count(*), count(DISTINCT id) FROM d
-        WHERE day IS NOT NULL AND written_at <= CAST(day AS TIMESTAMP) + INTERVAL 168 HOUR
-        GROUP BY day, type""").fetchall()
+    want_rows = duckdb.sql(DAILY_SIGHTINGS_SQL.replace("FROM event_records", f"FROM '{odd_dir}/event_records.parquet'")).fetchall()
     assert got == {(d, t): (s, e) for d, t, s, e in want_rows}
 
 
