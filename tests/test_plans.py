@@ -60,3 +60,14 @@ def test_extract_stage_refuses_missing_folders(spark, small_dir):
     with pytest.raises(ValueError):
         stages.archive_to_records(spark, work, None, work + "/rej", gazetteer, work + "/p")
 
+
+
+def test_all_reports_is_one_grouping_sets_pass(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(analysis.all_reports(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Expand [") == 1
+    assert plan.count("functions=[min(struct(") == 1
+    assert "SinglePartition" not in plan
