@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import decontaminate, exact_dedup, language_id, ngram_join, source_mix
+from citypulse.llm import context_mixing, decontaminate, exact_dedup, language_id, license_scan, ngram_join, source_mix
 from citypulse.sources.tables import read_table
 
 
@@ -38,3 +38,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     prototypes = language_id.learn_prototypes(docs.where(~held_out))
     found = language_id.identify_language(docs, prototypes).withColumnRenamed("id", "doc_id")
     return found.withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every document, learnt from nine of ten crc32 folds."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = language_id.fold("doc_id", 10) == 0
+    found = context_mixing.score_documents(docs.select(F.col("doc_id").alias("id"), "text", (~held_out).alias("training")))
+    return found.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out)

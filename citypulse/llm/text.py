@@ -29,8 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_chunks(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """(ids, bytes, row offsets) of slices holding about ``CHUNK_BYTES`` each; null texts are empty."""
+def text_chunks(ids: pa.Array, texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """(ids, bytes, row offsets) of slices holding about ``size`` bytes each; null texts are empty."""
     column = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column):
@@ -38,12 +38,26 @@ def text_chunks(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[pa.Array, np.n
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         part = offsets[first:last + 1]
         yield ids.slice(first, last - first), data[part[0]:part[-1]], part - part[0]
         first = last
 
 
+def run_hashes(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of bytes; ``padded`` has 8 bytes more than the text."""
+    words = np.ndarray(shape=(len(padded) - 7,), dtype="<u8", buffer=padded.data, strides=(1,))
+    hashes = mix(lengths.astype(np.uint64) + np.uint64(1))
+    rest, at = np.arange(len(starts)), 0
+    while len(rest):
+        left = np.minimum(lengths[rest] - at, 8).astype(np.uint64)
+        piece = words[starts[rest] + at] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> ((np.uint64(8) - left) * np.uint64(8)))
+        hashes[rest] = mix(hashes[rest] * np.uint64(3) ^ piece)
+        at += 8
+        rest = rest[lengths[rest] > at]
+    return hashes
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the position of each row's first word (one more at the end)."""
     size = len(data)
@@ -55,17 +69,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    lengths = ends - starts
-    words = np.ndarray(shape=(size + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
-    hashes = mix(lengths.astype(np.uint64) + np.uint64(1))
-    rest, at = np.arange(len(starts)), 0
-    while len(rest):
-        left = np.minimum(lengths[rest] - at, 8).astype(np.uint64)
-        piece = words[starts[rest] + at] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> ((np.uint64(8) - left) * np.uint64(8)))
-        hashes[rest] = mix(hashes[rest] * np.uint64(3) ^ piece)
-        at += 8
-        rest = rest[lengths[rest] > at]
-    return hashes, np.searchsorted(starts, offsets)
+    return run_hashes(padded, starts, ends - starts), np.searchsorted(starts, offsets)
 
 
 def word_ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> list[np.ndarray]:
