@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from citypulse.llm.stored import stored
 
 #: Documents rounded in one group, and residuals combined in one node of the tree.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 FAN_IN = 64
 
 FIELDS = "id long, source string, size long, source_size long, target double, bucket long, copies long, part double"
