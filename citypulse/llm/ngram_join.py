@@ -27,22 +27,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citypulse.llm.packed import PACKED, dealt, received
 from citypulse.llm.stored import stored
-from citypulse.llm.text import text_chunks, word_hashes, word_ngrams
+from citypulse.llm.text import mix, text_chunks, word_hashes, word_ngrams
 from citypulse.operators.graph import connected_components
 
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 4
 
-PACKED = "fragment int, ids binary, sizes binary, counts binary, ngrams binary"
-
-
-def _packed(fragment: np.ndarray, ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, ngrams: np.ndarray) -> tuple:
-    return int(fragment), ids.tobytes(), sizes.tobytes(), counts.astype("<u4").tobytes(), ngrams.tobytes()
-
-
 def _scatter(n: int, fragments: int) -> Callable:
-    """One packed row per fragment and chunk of documents, and one row with all set sizes of the chunk."""
+    """Deal every document's n-grams to their fragments, and its set size to one of them."""
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, data, offsets in text_chunks(batch.column(0), batch.column(1)):
@@ -50,77 +44,45 @@ def _scatter(n: int, fragments: int) -> Callable:
                 sets = word_ngrams(*word_hashes(data, offsets), n)
                 sizes = np.array([len(s) for s in sets], dtype="<i8")
                 ngrams = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets)), sizes)
-                part = ((ngrams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.uint32)
-                order = np.argsort(part, kind="stable")
-                ngrams, owner = ngrams[order], owner[order]
-                cuts = np.searchsorted(part[order], np.arange(fragments + 1))
-                rows = [_packed(ids[0] % fragments, ids, sizes, np.zeros(len(ids)), ngrams[:0])]
-                for k in range(fragments):
-                    own = owner[cuts[k]:cuts[k + 1]]
-                    if len(own):
-                        starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                        counts = np.diff(np.append(starts, len(own)))
-                        rows.append(_packed(k, ids[own[starts]], sizes[:0], counts, ngrams[cuts[k]:cuts[k + 1]]))
-                kinds = (pa.int32(), *[pa.binary()] * 4)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                      names=["fragment", "ids", "sizes", "counts", "ngrams"])
+                fragment = ((ngrams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
+                # N-grams are sorted within a document, so each of its fragments is one run.
+                runs = np.flatnonzero(np.diff(np.repeat(np.arange(len(ids)), sizes) * fragments + fragment, prepend=-1))
+                owner = np.searchsorted(np.cumsum(sizes), runs, side="right")
+                yield dealt(
+                    np.concatenate([ids % fragments, fragment[runs]]), fragments, np.concatenate([ids, ids[owner]]),
+                    np.concatenate([sizes, np.full(len(runs), -1)]),
+                    np.concatenate([np.zeros(len(ids), np.int64), np.diff(np.append(runs, len(ngrams)))]),
+                    np.empty(0, np.int64), ngrams.view(np.int64))
     return scatter
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
+def _shared(parts: int) -> Callable:
+    """Send on, to the partitions of their documents, the n-grams of a fragment that occur in two documents or more."""
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes, counts, _, ngrams = received(batches)
+        if not len(ids):
+            return
+        order = np.argsort(ngrams)
+        starts = np.flatnonzero(np.diff(ngrams[order], prepend=ngrams[order[:1]] - 1))
+        lengths = np.diff(np.append(starts, len(ngrams)))
+        often = np.empty(len(ngrams), dtype=np.int64)
+        often[order] = np.repeat(lengths, lengths)
+        keep = often > 1
+        counts = np.bincount(np.repeat(np.arange(len(ids)), counts)[keep], minlength=len(ids))
+        some = (counts > 0) | (sizes >= 0)
+        yield dealt((mix(ids.view(np.uint64)) % np.uint64(parts))[some], parts, ids[some], sizes[some], counts[some],
+                     often[keep], ngrams[keep])
+    return shared
 
 
-def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document of one fragment its n-grams that another document has too, as (document frequency, n-gram)."""
-    ids, counts, ngrams = [np.empty(0, "<i8")], [np.empty(0, "<u4")], [np.empty(0, "<u8")]
-    for batch in batches:
-        for i, s, c, g in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3, 4)), strict=True):
-            if s:
-                i, s = np.frombuffer(i, "<i8"), np.frombuffer(s, "<i8")
-                none = _lists(np.empty(0, np.int64), np.zeros(len(i), np.int64))
-                yield pa.record_batch([pa.array(i), pa.array(s), none, none], names=["id", "n", "often", "ngrams"])
-            else:
-                ids.append(np.frombuffer(i, "<i8"))
-                counts.append(np.frombuffer(c, "<u4"))
-                ngrams.append(np.frombuffer(g, "<u8"))
-    ids, counts, ngrams = np.concatenate(ids), np.concatenate(counts), np.concatenate(ngrams)
-    if not len(ngrams):
-        return
-    order = np.argsort(ngrams)
-    ordered = ngrams[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    lengths = np.diff(np.append(starts, len(ordered)))
-    often = np.empty(len(ngrams), dtype=np.int64)
-    often[order] = np.repeat(lengths, lengths)
-    keep = often > 1
-    owner = np.repeat(np.arange(len(ids)), counts)[keep]
-    have = np.bincount(owner, minlength=len(ids))
-    some = have > 0
-    ids, have, often, ngrams = ids[some], have[some], often[keep], ngrams[keep].view(np.int64)
-    at = np.concatenate([[0], np.cumsum(have)])
-    for k in range(0, len(ids), 20_000):
-        part = slice(at[k], at[min(k + 20_000, len(ids))])
-        yield pa.record_batch([pa.array(ids[k:k + 20_000]), pa.array(np.zeros(len(ids[k:k + 20_000]), np.int64)),
-                               _lists(often[part], have[k:k + 20_000]), _lists(ngrams[part], have[k:k + 20_000])],
-                              names=["id", "n", "often", "ngrams"])
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
 
 
 def _assembled(percent: int) -> Callable:
     """One row per document of a partition: set size and, if it can have a link, its shared n-grams from rare to common."""
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        table = table.combine_chunks()
-        ids, n = table["id"].to_numpy(), table["n"].to_numpy()
-        lists = table["ngrams"].combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        often = table["often"].combine_chunks()
-        often = often.chunk(0) if isinstance(often, pa.ChunkedArray) else often
-        have = np.diff(lists.offsets.to_numpy())
-        ngrams, often = lists.flatten().to_numpy(), often.flatten().to_numpy()
+        ids, n, have, often, ngrams = received(batches)
         docs, place = np.unique(ids, return_inverse=True)
         sizes = np.zeros(len(docs), dtype=np.int64)
         np.maximum.at(sizes, place, n)
@@ -143,9 +105,9 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         docs.mapInArrow(_scatter(n, fragments), PACKED)
-        .repartitionById(fragments, F.col("fragment"))
-        .mapInArrow(_shared, "id long, n long, often array<long>, ngrams array<long>")
-        .repartition("id")
+        .repartitionById(fragments, F.col("part"))
+        .mapInArrow(_shared(fragments), PACKED)
+        .repartitionById(fragments, F.col("part"))
         .mapInArrow(_assembled(percent), "id long, n long, ngrams array<long>")
     )
 
@@ -201,7 +163,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     digest = F.sha2(F.array_join(F.array_sort("ngrams"), ",").cast("binary"), 256)
     digests = stored(able.where("size(ngrams) = n").select("id", digest.alias("digest")), "join-digests")
     first = digests.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-    copies = digests.join(first, "digest").where("id != b").select(F.col("id").alias("a"), "b")
+    copies = digests.join(stored(first, "join-first"), "digest").where("id != b").select(F.col("id").alias("a"), "b")
     copies = stored(copies, "join-copies")
     sets = able.join(copies, able.id == copies.a, "left_anti")
 
@@ -212,7 +174,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         sets.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("ngrams", 1, early.cast("int"))).alias("at", "ngram"))
         .select("id", "n", "ngram", (F.col("n") - F.col("alone") - F.col("at")).alias("rest")), "join-early")
     heads = early_ngrams.groupBy("ngram").agg(F.min(F.struct("id", "n", "rest")).alias("head"), F.count(F.lit(1)).alias("many"))
-    heads = heads.where("many > 1").select("ngram", "head.*")
+    heads = stored(heads.where("many > 1").select("ngram", "head.*"), "join-heads")
     near_first = stored(links(_pairs(early_ngrams, heads, F.lit(True), percent), sets, percent), "join-links")
 
     # The rest: pairs of documents not known to be connected, where one is outside the n-gram's main group.
@@ -223,7 +185,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .groupBy("ngram").agg(F.max(F.struct("many", "head")).alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("ngram", F.col("main.head").alias("main"))
     )
-    split = stored(grouped.join(mains, "ngram"), "join-split")
+    split = stored(grouped.join(stored(mains, "join-mains"), "ngram"), "join-split")
     others = _pairs(split.where("head != main"), split, F.col("a.head") != F.col("b.head"), percent)
     edges = copies.union(near_first).union(links(others, sets, percent))
     components = connected_components(edges)
