@@ -9,7 +9,6 @@ profile.  Word boundaries count as a letter of their own; case is ignored.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,9 @@ BLOCK = 256
 UNKNOWN = "und"
 
 
-@cache
 def _letter_classes() -> np.ndarray:
-    """Letter class of every code point."""
-    table = np.zeros(0x110000, dtype=np.uint8)
+    """Letter class of every code point up to the last letter, and one 0 for all others."""
+    table = np.zeros(0x32001, dtype=np.uint8)
     for point in range(0x32000):
         if chr(point).isalpha():
             low = ord(chr(point).lower()[0])
@@ -35,14 +33,13 @@ def _letter_classes() -> np.ndarray:
     return table
 
 
-@cache
-def _letter_vectors() -> np.ndarray:
-    return np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (LETTERS, DIMENSIONS))
+LETTER_CLASSES = _letter_classes()
+LETTER_VECTORS = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (LETTERS, DIMENSIONS))
 
 
 def _trigram_vectors(trigrams: np.ndarray) -> np.ndarray:
     """Bound vectors of trigram codes (three letter classes in base ``LETTERS``)."""
-    letters = _letter_vectors()
+    letters = LETTER_VECTORS
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     return first[trigrams // LETTERS**2] * second[trigrams // LETTERS % LETTERS] * letters[trigrams % LETTERS]
 
@@ -50,7 +47,7 @@ def _trigram_vectors(trigrams: np.ndarray) -> np.ndarray:
 def profiles(texts: list[str]) -> np.ndarray:
     """Unit-length profile of each text; all zero for a text without letters."""
     points = np.frombuffer(("".join(f" {t}" for t in texts) + " ").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letters = _letter_classes()[points].astype(np.int32)
+    letters = LETTER_CLASSES[np.minimum(points, 0x32000)].astype(np.int32)
     owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])[1:]
     trigrams = (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
     inside = letters[1:-1] > 0
