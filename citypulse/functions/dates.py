@@ -28,9 +28,20 @@ def listing_day(source: Column) -> Column:
     return F.when(head.rlike(r"^(?!0000)\d{8}$"), iso.try_cast("date"))
 
 
+def _time_of_day(at: Column) -> Column:
+    """Microseconds since midnight on the clock."""
+    second = (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
+    return F.hour(at) * F.lit(3_600_000_000) + F.minute(at).cast("long") * F.lit(60_000_000) + second
+
+
+def microseconds_between(later: Column, earlier: Column) -> Column:
+    """later - earlier of zone-less timestamps; the session's time zone plays no part."""
+    return F.date_diff(later, earlier) * F.lit(86_400_000_000) + _time_of_day(later) - _time_of_day(earlier)
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in hours as a double, fractions kept; no time zone involved."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3.6e9)
+    return microseconds_between(later, earlier) / F.lit(3.6e9)
 
 
 def day_start(day: Column) -> Column:

@@ -14,7 +14,7 @@ small keyed state instead of re-aggregating the table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.functions.dates import listing_day
+from citypulse.functions.dates import day_start, listing_day, microseconds_between
 from citypulse.operators import records as rec
 from citypulse.sources.versions import (
     committed_versions, version_path, write_version,
@@ -106,45 +106,32 @@ def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
     return _start(preferred_state(record_stream), handle, checkpoint, trigger or {"availableNow": True})
 
 
-def daily_sightings_state(record_stream: DataFrame, max_late_hours: int = 168) -> DataFrame:
-    """Running sightings per (listing day, type, id), late rows dropped by a per-row rule.
+def timely_sightings(record_stream: DataFrame, max_late_hours: int = 168) -> DataFrame:
+    """Listing day, type and id of the rows written at most ``max_late_hours`` after their listing day began.
 
-    A row counts when written at most ``max_late_hours`` after the start of
-    its listing day.  The watermark on the listing day only lets Spark drop
-    state of days that can no longer receive rows; rows arrive in write
-    order, so it never drops a row the per-row rule keeps.
+    The rule depends on the row alone, never on which rows came before it.
     """
     dated = record_stream.withColumn("listing_day", listing_day(F.col("source")))
-    start = F.col("listing_day").cast("timestamp_ntz")
-    kept = dated.where(
-        F.col("listing_day").isNotNull()
-        & (F.timestamp_diff("MICROSECOND", start, F.col("written_at")) <= max_late_hours * 3_600_000_000)
-    ).withColumn("listing_ts", start.cast("timestamp"))
-    return (
-        kept.withWatermark("listing_ts", f"{2 * max_late_hours} hours")
-        .groupBy("listing_ts", "listing_day", "type", "id")
-        .agg(F.count(F.lit(1)).alias("sightings"))
-    )
+    late = microseconds_between(F.col("written_at"), day_start(F.col("listing_day")))
+    return dated.where(late <= max_late_hours * 3_600_000_000).select("listing_day", "type", "id")
 
 
 def start_daily_sightings(record_stream: DataFrame, changes_root: str, checkpoint: str,
                           trigger: dict | None = None, max_late_hours: int = 168):
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_version(changed.drop("listing_ts"), changes_root, batch_id)
+    """Append every batch's own counts; the stream keeps no state that could expire."""
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write_version(rows.groupBy("listing_day", "type", "id").agg(F.count(F.lit(1)).alias("sightings")), changes_root, batch_id)
 
-    return _start(daily_sightings_state(record_stream, max_late_hours), handle, checkpoint,
+    return _start(timely_sightings(record_stream, max_late_hours), handle, checkpoint,
                   trigger or {"availableNow": True})
 
 
 def read_daily_sightings(spark: SparkSession, changes_root: str) -> DataFrame | None:
-    """Sightings and distinct events per (listing day, type) as of the last batch.
-
-    Each key's running count only grows, so its latest value is its maximum.
-    """
+    """Sightings and distinct events per (listing day, type) over all batches."""
     changes = read_changes(spark, changes_root)
     if changes is None:
         return None
-    per_key = changes.groupBy("listing_day", "type", "id").agg(F.max("sightings").alias("sightings"))
+    per_key = changes.groupBy("listing_day", "type", "id").agg(F.sum("sightings").alias("sightings"))
     return per_key.groupBy("listing_day", "type").agg(
         F.sum("sightings").cast("bigint").alias("sightings"),
         F.countDistinct("id").alias("events"),

@@ -86,6 +86,22 @@ def test_daily_sightings_stream(spark, odd_dir):
     assert got == {(d, t): (s, e) for d, t, s, e in want_rows}
 
 
+def test_daily_sightings_in_any_order(spark):
+    """Batches made up for the test: a far-future day first, then older days in reverse."""
+    from datetime import datetime
+
+    base = tempfile.mkdtemp(prefix="stream-order-")
+    schema = "id long, type string, source string, written_at timestamp_ntz"
+    days = [(2099, 12, 31), (2009, 6, 2), (2009, 1, 5), (2009, 1, 5)]
+    for n, day in enumerate(days):
+        row = (n, "music", "run-1/{0}/{0}{1:02}{2:02}-music-10".format(*day), datetime(*day, 8))
+        spark.createDataFrame([row], schema).write.mode("append").parquet(base + "/landing")
+        stream = spark.readStream.schema(schema).parquet(base + "/landing")
+        record_streams.start_daily_sightings(stream, base + "/changes", base + "/ck").awaitTermination()
+    got = {str(r.listing_day): r.sightings for r in record_streams.read_daily_sightings(spark, base + "/changes").collect()}
+    assert got == {"2099-12-31": 1, "2009-06-02": 1, "2009-01-05": 2}
+
+
 def test_dedup_change_sets_and_compaction(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="stream-compact-")
     recs = spark.read.parquet(f"{odd_dir}/event_records.parquet")
