@@ -7,7 +7,7 @@ the same key and every other old cell stays, which makes applying the same
 cells twice a no-op.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
@@ -83,15 +83,15 @@ def report_diff(existing: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def cells_to_reports(cells: DataFrame) -> DataFrame:
-    """Report rows read back from cells: one row per (table_name, row_key)."""
+def cells_to_reports(cells: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows read back from cells: one row per (table_name, row_key), and per value of ``keys``."""
     def pick(qualifier: str, family: str | None = None) -> Column:
         cond = F.col("qualifier") == qualifier
         if family:
             cond = cond & (F.col("family") == family)
         return F.max(F.when(cond, F.col("value")))
 
-    rows = cells.groupBy("table_name", "row_key").agg(
+    rows = cells.groupBy(*keys, "table_name", "row_key").agg(
         pick("type").alias("type"),
         pick("location").alias("location"),
         pick("year").alias("year"),
@@ -99,8 +99,26 @@ def cells_to_reports(cells: DataFrame) -> DataFrame:
         pick("level", "info").alias("level"),
     )
     return rows.select(
-        "table_name", "row_key", "type", "location",
+        *keys, "table_name", "row_key", "type", "location",
         F.col("year").try_cast("int").alias("year"),
         F.col("season").try_cast("int").alias("season"),
         F.col("level").try_cast("double").alias("level"),
     )
+
+
+def report_history(versions: DataFrame) -> DataFrame:
+    """Level of every report key in each version of the store, and its change since the key's last version.
+
+    Runs number their rows anew, so rows are told apart by what they report
+    on.  Of several rows with one report key, the lowest row number counts;
+    the others are leftovers of earlier runs.
+    """
+    report_key = ("table_name", "type", "location", "year", "season")
+    published = versions.groupBy("version").agg(F.max("published_at").alias("published_at"))
+    number = F.coalesce(F.col("row_key").try_cast("bigint"), F.lit(2**63 - 1))
+    levels = cells_to_reports(versions, keys=("version",)).where("level IS NOT NULL").groupBy("version", *report_key).agg(
+        F.min(F.struct(number.alias("number"), "row_key", "level")).alias("row"))
+    earlier = F.lag("row.level").over(Window.partitionBy(*report_key).orderBy("version"))
+    return levels.withColumn("previous_level", earlier).join(published, "version").select(
+        "version", "published_at", *report_key, F.col("row.level").alias("level"), "previous_level",
+        (F.col("row.level") - F.col("previous_level")).alias("change"))

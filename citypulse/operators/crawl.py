@@ -4,13 +4,12 @@ A *list* is one (run_id, day, type) listing walked page by page
 (page_offset 0, 10, 20, ...).  Pages can be fetched several times; only the
 latest fetch of a page counts (greatest fetched_at, then fetch_id).
 
-``walk_lists`` does the one shuffle of the stage: it cuts the list
-container out of each page on the map side (so only fragments, never whole
-pages, cross the network), then partitions by list and orders by offset
-with the latest fetch first.  One window pass marks each page's latest fetch
-and whether the list ended before it; every crawl view below is a filter or
-aggregation over that frame, keyed by the same list columns, so none of them
-shuffles again.
+``walk_lists`` cuts the list container out of each page on the map side (so
+only fragments, never whole pages, cross the network), then partitions by
+list and orders by offset with the latest fetch first.  One window pass marks
+each page's latest fetch and whether the list ended before it.  Audits need
+no markup: for them the pages shrink to a flag and a number of entries before
+the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,30 +40,39 @@ def listing_fragments(responses: DataFrame) -> DataFrame:
     )
 
 
-def walk_lists(responses: DataFrame) -> DataFrame:
+def _entry_count(fragment: Column) -> Column:
+    return F.coalesce(F.size(entry_spans(fragment)), F.lit(0))
+
+
+def walk_lists(responses: DataFrame, markup: bool = True) -> DataFrame:
     """Every fetch with its fragment and its place in the walk over its list.
 
-    Added columns: ``fragment``; ``is_latest`` (the fetch that counts for its
+    Without ``markup``, the number of the fragment's entries, ``page_entries``,
+    stands in its place.  Added columns: ``has_container``; ``is_latest`` (the fetch that counts for its
     page); ``stops`` (a latest fetch without container, which ends the list);
     ``ended_before`` (an earlier page already ended the list) and ``kept``
     (a latest page before the end).  Status is ignored by the walk.
     """
     fetched = with_container_fragment(
         responses.select(*LIST_KEYS, "page_offset", "fetch_id", "status", "fetched_at", "html")
-    ).drop("html")
+    ).drop("html").withColumn("has_container", F.col("fragment").isNotNull())
+    if not markup:
+        fetched = fetched.withColumn(
+            "page_entries", F.when(F.col("has_container"), _entry_count(F.col("fragment"))).otherwise(0)
+        ).drop("fragment")
     order = Window.partitionBy(*LIST_KEYS).orderBy(
         F.col("page_offset").asc(), F.col("fetched_at").desc(), F.col("fetch_id").desc()
     )
     latest = fetched.withColumn(
         "is_latest",
         F.coalesce(F.lag("page_offset").over(order) != F.col("page_offset"), F.lit(True)),
-    ).withColumn("stops", F.col("is_latest") & F.col("fragment").isNull())
+    ).withColumn("stops", F.col("is_latest") & ~F.col("has_container"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     walked = latest.withColumn(
         "ended_before", F.coalesce(F.max(F.col("stops").cast("int")).over(before), F.lit(0)) == 1
     )
     return walked.withColumn(
-        "kept", F.col("is_latest") & ~F.col("ended_before") & F.col("fragment").isNotNull()
+        "kept", F.col("is_latest") & ~F.col("ended_before") & F.col("has_container")
     )
 
 
@@ -93,24 +101,61 @@ def page_archive(kept_pages: DataFrame) -> DataFrame:
     )
 
 
-def _entry_count(fragment: Column) -> Column:
-    return F.coalesce(F.size(entry_spans(fragment)), F.lit(0))
+def _ended() -> Column:
+    """Whether a list of walked fetches stops at a successful page without container."""
+    stop = F.col("stops") & ~F.col("ended_before") & F.coalesce(F.col("status") == 200, F.lit(False))
+    return F.coalesce(F.max(stop), F.lit(False))
 
 
 def crawl_coverage(responses: DataFrame) -> DataFrame:
     """Per list: fetches, pages, failures, retried pages, proper end, kept entries."""
-    walked = walk_lists(responses).withColumn(
-        "page_entries", F.when(F.col("kept"), _entry_count(F.col("fragment"))).otherwise(0)
-    )
-    stop_row = F.col("stops") & ~F.col("ended_before")
-    return walked.groupBy(*LIST_KEYS).agg(
+    walked = walk_lists(responses, markup=False)
+    order = Window.partitionBy(*LIST_KEYS).orderBy("page_offset", F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    second = ~F.col("is_latest") & F.lag("is_latest").over(order)
+    return walked.withColumn("second", second).groupBy(*LIST_KEYS).agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.countDistinct("page_offset").alias("pages"),
+        F.count(F.when(F.col("is_latest"), 1)).alias("pages"),
         F.count(F.when(is_failure(F.col("status")), 1)).alias("errors"),
-        F.countDistinct(F.when(~F.col("is_latest"), F.col("page_offset"))).alias("retried"),
-        F.max(stop_row & F.coalesce(F.col("status") == 200, F.lit(False))).alias("ended"),
-        F.sum("page_entries").cast("bigint").alias("entries"),
-    ).withColumn("ended", F.coalesce(F.col("ended"), F.lit(False)))
+        F.count(F.when(F.col("second"), 1)).alias("retried"),
+        _ended().alias("ended"),
+        F.sum(F.when(F.col("kept"), F.col("page_entries")).otherwise(0)).cast("bigint").alias("entries"),
+    )
+
+
+def merged_listing_archive(responses: DataFrame) -> DataFrame:
+    """One list per day and type out of all runs: ``path, run_id, html`` of its kept pages.
+
+    A list that ended is preferred, then the one whose kept pages were fetched
+    last, then the greatest run id.  Pages of several runs are never mixed.
+    """
+    lists = walk_lists(responses, markup=False).groupBy(*LIST_KEYS).agg(
+        _ended().alias("ended"), F.max(F.when(F.col("kept"), F.col("fetched_at"))).alias("last_kept"))
+    chosen = lists.where(F.col("last_kept").isNotNull()).groupBy("day", "type").agg(
+        F.max(F.struct("ended", "last_kept", "run_id")).alias("best")).select("day", "type", "best.run_id")
+    kept = walk_lists(responses).where("kept").join(chosen, list(LIST_KEYS))
+    path = archive_path(F.col("run_id"), F.col("day"), F.col("type"), F.col("page_offset"))
+    return kept.select(F.regexp_replace(path, "^run-[0-9]+/", "").alias("path"), "run_id", F.col("fragment").alias("html"))
+
+
+def fetch_rounds(responses: DataFrame) -> DataFrame:
+    """How lists progressed: their first fetches are round 1, their second ones round 2, and so on.
+
+    Per round: fetches, failures, pages with a list container (``advanced``),
+    successful pages without one (``ended``), and lists never fetched again
+    (``finished``).
+    """
+    order = Window.partitionBy(*LIST_KEYS).orderBy("fetched_at", "fetch_id")
+    fetches = with_container_fragment(responses.select(*LIST_KEYS, "fetch_id", "fetched_at", "status", "html")).select(
+        *LIST_KEYS, "fetch_id", "fetched_at", is_failure(F.col("status")).alias("failed"), F.col("fragment").isNotNull().alias("has_container"))
+    numbered = fetches.withColumn("round", F.row_number().over(order)).withColumn(
+        "last", F.lead("fetch_id").over(order).isNull())
+    return numbered.groupBy("round").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(F.col("failed"), 1)).alias("failures"),
+        F.count(F.when(~F.col("failed") & F.col("has_container"), 1)).alias("advanced"),
+        F.count(F.when(~F.col("failed") & ~F.col("has_container"), 1)).alias("ended"),
+        F.count(F.when(F.col("last"), 1)).alias("finished"),
+    )
 
 
 def listing_url(day: Column, type_: Column, page_offset: Column) -> Column:
@@ -129,14 +174,14 @@ def crawl_resume_frontier(responses: DataFrame) -> DataFrame:
     the first successful page without container (finished: no row).  Types
     never fetched for a (run, day) that has fetches start at offset 0.
     """
-    walked = walk_lists(responses).where("is_latest")
+    walked = walk_lists(responses, markup=False).where("is_latest")
     rank = Window.partitionBy(*LIST_KEYS).orderBy("page_offset")
     indexed = walked.withColumn("expected", (F.row_number().over(rank) - 1) * PAGE_SIZE)
     per_list = indexed.groupBy(*LIST_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("page_offset") != F.col("expected"), F.col("expected"))).alias("gap"),
         F.min(F.when(is_failure(F.col("status")), F.col("page_offset"))).alias("error_at"),
-        F.min(F.when((F.col("status") == 200) & F.col("fragment").isNull(), F.col("page_offset"))).alias("end_at"),
+        F.min(F.when((F.col("status") == 200) & ~F.col("has_container"), F.col("page_offset"))).alias("end_at"),
     )
     gap = F.coalesce(F.col("gap"), F.col("n") * PAGE_SIZE)
     big = F.lit(2**31 - 1)
@@ -210,3 +255,14 @@ def crawl_frontier(days: DataFrame, types=TYPES, pages: int = 1, keys: tuple = (
         *keys, "day", "type",
         F.explode(F.sequence(F.lit(0), F.lit((pages - 1) * PAGE_SIZE), F.lit(PAGE_SIZE))).alias("page_offset"),
     ).withColumn("url", listing_url(F.col("day"), F.col("type"), F.col("page_offset")))
+
+
+def planned_crawl_gaps(plans: DataFrame, responses: DataFrame) -> DataFrame:
+    """First-page URLs of the days that a run planned but never fetched, in the form of the resume frontier.
+
+    ``plans`` holds ranges of days per run; they may overlap and run backwards.
+    """
+    first, last = F.least("start_day", "end_day"), F.greatest("start_day", "end_day")
+    planned = plans.select("run_id", F.explode(F.sequence(first, last)).alias("day")).distinct()
+    unfetched = planned.join(responses.select("run_id", "day").distinct(), ["run_id", "day"], "left_anti")
+    return crawl_frontier(unfetched, keys=("run_id",)).withColumn("reason", F.lit("unfetched"))

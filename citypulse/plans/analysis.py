@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citypulse.operators import graph, insights, learn, quality, records, reports, sketches
+from citypulse.operators import graph, insights, learn, quality, records, reports, sketches, weekly
 from citypulse.sources.tables import read_table, run_dir, shared_dir
 
 
@@ -140,6 +140,14 @@ def attendance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.attendance_growth(load_records(spark, data_dir))
 
 
+def trending_events_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly.trending_events_by_week(load_records(spark, data_dir), deduplicated(spark, data_dir))
+
+
+def join_curve_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly.join_curve_by_type(load_records(spark, data_dir), deduplicated(spark, data_dir))
+
+
 def approx_distinct_events_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_events_by_district(load_records(spark, data_dir))
 

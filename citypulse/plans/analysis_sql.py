@@ -233,3 +233,27 @@ SELECT b.id, first_day, last_day,
        CAST((SELECT max(peopleJoin) FROM u WHERE u.id = b.id AND u.listing_day = last_day)
           - (SELECT max(peopleJoin) FROM u WHERE u.id = b.id AND u.listing_day = first_day) AS BIGINT) AS growth
 FROM b"""
+
+_COUNTED_CTE = f"""
+counted AS (SELECT * FROM (SELECT id, peopleJoin AS joined, {_LISTING_DAY} AS listing_day FROM event_records)
+            WHERE id IS NOT NULL AND listing_day IS NOT NULL AND joined IS NOT NULL)"""
+
+TRENDING_EVENTS_BY_WEEK_SQL = "WITH" + DEDUP_CTE + "," + _COUNTED_CTE + """,
+weekly AS (SELECT id, CAST(date_trunc('week', listing_day) AS DATE) AS week_start, max(joined) AS people_join
+           FROM counted GROUP BY ALL),
+gains AS (SELECT w.*, CAST(w.people_join AS BIGINT) - b.people_join AS gain
+          FROM weekly w JOIN weekly b ON b.id = w.id AND b.week_start + 7 = w.week_start),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, id) AS rank FROM gains WHERE gain > 0)
+SELECT week_start, rank, ranked.id, title, ranked.people_join, gain
+FROM ranked JOIN dedup ON dedup.id = ranked.id WHERE rank <= 10"""
+
+JOIN_CURVE_BY_TYPE_SQL = "WITH" + DEDUP_CTE + "," + _COUNTED_CTE + """,
+seen AS (SELECT c.id, type, joined,
+                CAST(floor(date_diff('day', CAST(start_date AS DATE), listing_day) / 7.0) AS INTEGER) AS week
+         FROM counted c JOIN dedup ON dedup.id = c.id WHERE start_date IS NOT NULL),
+events AS (SELECT id, type, max(joined) AS final FROM seen GROUP BY id, type HAVING max(joined) > 0),
+weeks AS (SELECT DISTINCT seen.type, week FROM seen JOIN events USING (id)),
+shares AS (SELECT w.type, w.week, e.id, max(s.joined) / e.final AS share
+           FROM weeks w JOIN events e ON e.type = w.type LEFT JOIN seen s ON s.id = e.id AND s.week <= w.week
+           GROUP BY w.type, w.week, e.id, e.final)
+SELECT type, week, count(share) AS seen, avg(coalesce(share, 0)) AS mean_share FROM shares GROUP BY type, week"""

@@ -37,6 +37,10 @@ def cells_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cells_to_reports(read_table(spark, data_dir, "cell_store"))
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.report_history(read_table(spark, data_dir, "cell_store_versions"))
+
+
 def records_to_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole analysis stage into a copy of the store; the given store stays as it is."""
     work = run_dir(spark, "records_to_report_cells")

@@ -60,3 +60,22 @@ WHERE NOT EXISTS (
 
 RECORDS_FROM_JSON_SQL = "WITH" + TYPED_CTE + """
 SELECT id, title, location, start_date, end_date, type, people_join, people_interested FROM typed"""
+
+REPORT_HISTORY_SQL = """
+WITH rows AS (
+  SELECT version, table_name, row_key, max(value) FILTER (WHERE qualifier = 'type') AS type,
+         max(value) FILTER (WHERE qualifier = 'location') AS location,
+         TRY_CAST(max(value) FILTER (WHERE qualifier = 'year') AS INTEGER) AS year,
+         TRY_CAST(max(value) FILTER (WHERE qualifier = 'season') AS INTEGER) AS season,
+         TRY_CAST(max(value) FILTER (WHERE qualifier = 'level' AND family = 'info') AS DOUBLE) AS level
+  FROM cell_store_versions GROUP BY version, table_name, row_key),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY version, table_name, type, location, year, season
+                               ORDER BY CAST(row_key AS BIGINT)) AS place
+  FROM rows WHERE level IS NOT NULL),
+found AS (
+  SELECT *, lag(level) OVER (PARTITION BY table_name, type, location, year, season ORDER BY version) AS previous_level
+  FROM ranked WHERE place = 1)
+SELECT version, (SELECT max(published_at) FROM cell_store_versions v WHERE v.version = found.version) AS published_at,
+       table_name, type, location, year, season, level, previous_level, level - previous_level AS change
+FROM found"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from citypulse.plans import crawl, crawl_sql, extraction, extraction_sql, store, store_sql
+from citypulse.plans import analysis, analysis_sql, crawl, crawl_sql, extraction, extraction_sql, store, store_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -15,6 +15,11 @@ CASES = [
     (crawl.fetch_errors, crawl_sql.FETCH_ERRORS_SQL),
     (crawl.fetch_status_summary, crawl_sql.FETCH_STATUS_SUMMARY_SQL),
     (crawl.crawl_frontier, crawl_sql.CRAWL_FRONTIER_SQL),
+    (crawl.error_log_status, crawl_sql.ERROR_LOG_STATUS_SQL),
+    (crawl.planned_crawl_gaps, crawl_sql.PLANNED_CRAWL_GAPS_SQL),
+    (store.report_history, store_sql.REPORT_HISTORY_SQL),
+    (analysis.trending_events_by_week, analysis_sql.TRENDING_EVENTS_BY_WEEK_SQL),
+    (analysis.join_curve_by_type, analysis_sql.JOIN_CURVE_BY_TYPE_SQL),
     (extraction.gazetteer_from_responses, extraction_sql.GAZETTEER_FROM_RESPONSES_SQL),
     (extraction.type_from_path, extraction_sql.TYPE_FROM_PATH_SQL),
 ]
