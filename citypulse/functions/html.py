@@ -50,13 +50,14 @@ def strip_tags(html: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode HTML 4 named and numeric character references.
+    """Decode named and numeric character references, ``&apos;`` included.
 
     Runs the JVM's HTML unescaper only on values that contain '&'; null stays
     null (the reflective call alone would turn null into the text 'null').
     """
     decoded = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text
+        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"),
+        F.replace(text, F.lit("&apos;"), F.lit("&#39;")),
     )
     return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
 
@@ -70,13 +71,13 @@ def _class_token(token: str) -> str:
 
 
 def has_class_token(tag_text: Column, token: str) -> Column:
-    """True when a start tag's class attribute holds ``token`` as one of its words."""
-    return tag_text.rlike(r"(?is)^<[^>]*?\sclass" + _quoted(_class_token(token)))
+    """True when a start tag's class attribute holds ``token``, in this case, as one of its words."""
+    return tag_text.rlike(r"(?is)^<[^>]*?\sclass" + _quoted(f"(?-i:{_class_token(token)})"))
 
 
 def has_class_exactly(tag_text: Column, value: str) -> Column:
     """True when a start tag's class attribute is exactly ``value``."""
-    return tag_text.rlike(r"(?is)^<[^>]*?\sclass" + _quoted(value))
+    return tag_text.rlike(r"(?is)^<[^>]*?\sclass" + _quoted(f"(?-i:{value})"))
 
 
 def attr_value(tag_text: Column, name: str) -> Column:

@@ -14,7 +14,6 @@ from citypulse.functions.html import (
     has_class_token, inner_text, inner_where, itemprop_tags, last_segment_id, mask_comments,
     pick_itemprop, start_tag_where, strip_comments,
 )
-from citypulse.functions.text import trim_control
 from citypulse.vocab import CONTAINER_CLASS, ENTRY_CLASS, INTEREST_SUFFIX, JOIN_SUFFIX
 
 
@@ -79,8 +78,8 @@ def listing_entries(pages: DataFrame, html_col: str = "html", keys: tuple = ("pa
 
 
 def _count_value(text: Column, suffix: str) -> Column:
-    value = F.replace(trim_control(text), F.lit(suffix), F.lit(""))
-    return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast("int"))
+    value = F.replace(inner_text(text), F.lit(suffix), F.lit(""))
+    return F.when(value.rlike(r"^[0-9]+$"), value.try_cast("int"))
 
 
 ENTRY_RECORD_COLUMNS = (

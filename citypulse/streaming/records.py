@@ -88,18 +88,16 @@ def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
     The state store emits, per micro-batch, the ids whose preferred row may
     have changed, already holding their best row over everything read so
     far.  A batch appends those rows as a change set (cost: the changed ids
-    only); every ``compact_every``-th batch folds everything into a new
-    snapshot instead.  Readers combine the latest snapshot with the change
+    only); every ``compact_every``-th batch then folds all written rows into a
+    new snapshot.  Readers combine the latest snapshot with the change
     sets after it, and ``on_table(spark, table, batch_id)`` receives that
     combination after each batch.  A replayed batch rewrites its own version.
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if batch_id % compact_every != 0:
-            write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
-        else:
-            previous = table_as_of(spark, table_root, before=batch_id)
-            write_version(fold_changes(previous, changed), f"{table_root}/snapshots", batch_id)
+        write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
+        if batch_id % compact_every == 0:
+            write_version(table_as_of(spark, table_root, before=batch_id + 1), f"{table_root}/snapshots", batch_id)
         if on_table is not None:
             on_table(spark, table_as_of(spark, table_root, before=batch_id + 1), batch_id)
 

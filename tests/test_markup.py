@@ -92,3 +92,15 @@ def test_cutoff_empty_container_does_not_end_list(spark):
     assert kept == [(0, 1), (10, 2)]
     frontier = crawl.crawl_resume_frontier(df).where(F.col("type") == "music").collect()
     assert [(r.page_offset, r.reason) for r in frontier] == [(20, "error")]
+
+
+def test_values_are_read_as_text_and_names_keep_their_case(spark):
+    plain = "<span>4人感兴趣</span>"
+    pages = [entry(title="it&apos;s &amp;apos;", counts=f"<span><b>12</b>人参加</span><span></span>{plain}"),
+             entry(counts=f"<span>+12人参加</span><span></span>{plain}"),
+             entry().replace("list-entry", "List-Entry")]
+    df = spark.createDataFrame([(str(i), h) for i, h in enumerate(pages)], "path string, html string")
+    parsed = {r.path: r for r in extract.parsed_entries(extract.listing_entries(df)).collect()}
+    assert set(parsed) == {"0", "1"} and parsed["1"].reason == "bad count"
+    assert (parsed["0"].title, parsed["0"].people_join, parsed["0"].reason) == ("it's &apos;", 12, None)
+    assert _fragments(spark, [f"{CONTAINER.upper()}</ul>", f"{CONTAINER.replace('ul class', 'UL CLASS')}</UL>"]) == [None, ""]
