@@ -1,7 +1,6 @@
 """Whole-stage jobs: extract stage, analysis stage, and the pipeline end to end.
 
-Stages hand over through written tables, as the original pipeline hands
-over through directories: archive files -> JSON record lines -> reports ->
+Stages hand over through written tables: archive files -> JSON record lines -> reports ->
 cell store.  Each written table also cuts the lineage, so a lost executor
 recomputes at most one stage, and the deduplicated records are computed
 once even though five reports and a printout read them.
