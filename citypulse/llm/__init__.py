@@ -1,6 +1,6 @@
 """Operators for preparing language-model training data, one module per operator.
 
-Each module takes and returns DataFrames; ``jobs`` applies them to the tables
+Each module takes and returns DataFrames; ``queries`` applies them to the tables
 of a folder.  Nothing else in the package imports this subpackage.
 """
 
