@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import records, reports
 from tests.rows import record, records_df
 
-# (id, type, location, start, join, interest) of the 16 sample records of the original pipeline.
+# (id, type, location, start, join, interest) of 16 sample records.
 SAMPLES = [
     (11387122, "drama", "徐汇区", "2009-12-23T16:00:00", 1, 2),
     (11391257, "drama", "黄浦区", "2009-12-24T18:00:00", 2, 0),
