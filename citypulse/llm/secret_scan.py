@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.stored import stored
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]*[0-9][A-Za-z0-9+/_\-]*"
 LEAST_LENGTH = 12
+#: A whole run of at least that length with a digit in it; tried only where a run begins, so that long words take linear time.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{LEAST_LENGTH},}}"
+#: A name as it stands before a value: ``token`` in ``?token=``, ``api_key`` in ``"api_key":``.
+NAME = r"\p{L}[\p{L}0-9_\-]*"
 SPACES = r"[\x20\x09-\x0D]+"
 #: Columns whose values are judged by the labelled findings that share them.
 PLACES = ("before", "earlier", "after", "path")
@@ -27,17 +30,18 @@ PRIOR = 4.0
 
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """``id, word, value, before, earlier, after, path`` of every candidate in every text.
-
-    ``word`` is the candidate's word number in its text, from 0, and the
-    neighbours are the words around it without digits and punctuation; what
-    stands before the candidate within its own word counts as ``before``.
+    """``id, word, run, value, before, earlier, after, path`` of every candidate in every text.
+
+    ``word`` is the number of the candidate's space-separated word in its text
+    and ``run`` the candidate's number in that word, both from 0: a URL, a line
+    of JSON or a setting is one word and can hold several candidates.  The
+    neighbours are the words around it without digits and punctuation; names
+    that stand before the candidate within its own word, after any earlier
+    candidate, come first as ``before`` and ``earlier``.
     """
     def plain(word: Column) -> Column:
         return F.lower(F.regexp_replace(F.coalesce(word, F.lit("")), r"[^\p{L}]", ""))
 
-    value = F.regexp_extract("hit.word", f"({CANDIDATE})", 1)
-    head = plain(F.split_part("hit.word", F.col("value"), F.lit(1)))
     # A text without a candidate, by far the most frequent case, is not split.
     long_enough = F.col("text").rlike(rf"[A-Za-z0-9+/_\-]{{{LEAST_LENGTH}}}") & F.col("text").rlike("[0-9]")
     words = F.when(long_enough, F.split("text", SPACES))
@@ -46,15 +50,21 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     around = F.transform(hits, lambda h: F.struct(
         h.at.alias("at"), h.word.alias("word"), F.get("words", h.at - 1).alias("one"), F.get("words", h.at - 2).alias("two"),
         F.get("words", h.at + 1).alias("next")))
+    # What stands before each candidate in its word, back to the candidate before it.
+    heads = F.split("hit.word", CANDIDATE)
+    runs = F.transform(F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(0)), lambda v, i: F.struct(
+        v.alias("value"), F.regexp_extract_all(F.get("heads", i), F.lit(NAME), F.lit(0)).alias("names")))
+    last, second = plain(F.try_element_at("names", F.lit(-1))), plain(F.try_element_at("names", F.lit(-2)))
     return (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(path_column).cast("string").alias("path"))
         .select("id", "path", words.alias("words")).where("words IS NOT NULL")
-        .select("id", "path", F.explode(around).alias("hit")).withColumn("value", value)
-        .where(F.length("value") >= LEAST_LENGTH)
-        .select("id", F.col("hit.at").cast("long").alias("word"), "value",
-                F.when(head != "", head).otherwise(plain(F.col("hit.one"))).alias("before"),
-                F.when(head != "", plain(F.col("hit.one"))).otherwise(plain(F.col("hit.two"))).alias("earlier"),
-                plain(F.col("hit.next")).alias("after"), F.coalesce("path", F.lit("")).alias("path"))
+        .select("id", "path", F.explode(around).alias("hit")).withColumn("heads", heads)
+        .select("id", "path", F.col("hit.at").cast("long").alias("word"), plain(F.col("hit.one")).alias("one"),
+                plain(F.col("hit.two")).alias("two"), plain(F.col("hit.next")).alias("after"), F.posexplode(runs).alias("run", "found"))
+        .select("id", "path", "word", "run", "found.*", "one", "two", "after")
+        .select("id", "word", "run", "value", F.when(last != "", last).otherwise(F.col("one")).alias("before"),
+                F.when(last == "", F.col("two")).when(second != "", second).otherwise(F.col("one")).alias("earlier"),
+                "after", F.coalesce("path", F.lit("")).alias("path"))
     )
 
 
@@ -101,23 +111,26 @@ def with_places(candidates: DataFrame, findings: DataFrame, own: bool) -> DataFr
 
 
 def scan_secrets(candidates: DataFrame, labelled: DataFrame, trees: int = 40, sample_rows: int = 50_000) -> DataFrame:
-    """``id, word, value, probability, secret`` of every candidate.
+    """``id, word, run, value, probability, secret`` of every candidate.
 
     ``candidates`` comes from ``find_candidates``; ``labelled`` holds ``id,
-    word`` and ``secret`` (1 or 0) of reviewed findings, of which about
-    ``sample_rows`` are used.  Without both secrets and false alarms among
+    word, run`` and ``secret`` (1 or 0) of reviewed findings, of which about
+    ``sample_rows`` are used; without ``run`` they are of each word's first candidate.  Without both secrets and false alarms among
     them nothing can be learnt, and every candidate stays, with probability 1.
     """
     candidates = stored(candidates, "secret-candidates")
+    if "run" not in labelled.columns:
+        labelled = labelled.withColumn("run", F.lit(0))
     share = min(1.0, sample_rows / max(1, labelled.count()))
     reviewed = labelled.where(F.pmod(F.xxhash64("id", "word"), F.lit(1_000_000)) < int(share * 1_000_000))
-    findings = stored(candidates.join(reviewed.select("id", "word", F.col("secret").cast("int").alias("secret")), ["id", "word"]), "findings")
+    findings = stored(candidates.join(
+        reviewed.select("id", "word", "run", F.col("secret").cast("int").alias("secret")), ["id", "word", "run"]), "findings")
     if findings.select("secret").distinct().count() < 2:
-        return candidates.select("id", "word", "value", F.lit(1.0).alias("probability"), F.lit(True).alias("secret"))
+        return candidates.select("id", "word", "run", "value", F.lit(1.0).alias("probability"), F.lit(True).alias("secret"))
     dictionary = common_words(candidates)
     forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=6, seed=7)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(
         stored(with_shape(with_places(findings, findings, own=True), dictionary), "secret-training"))
     judged = model.transform(with_shape(with_places(candidates, findings, own=False), dictionary))
     chance = vector_to_array("probability")[1]
-    return judged.select("id", "word", "value", chance.alias("probability"), (chance >= 0.5).alias("secret"))
+    return judged.select("id", "word", "run", "value", chance.alias("probability"), (chance >= 0.5).alias("secret"))
