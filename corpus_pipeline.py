@@ -6,8 +6,8 @@ one returns the mix itself, a row for every copy of a document.  ``run``
 writes each stage's result to the cluster's shared folder and passes it on
 read back, so that a lost executor costs tasks of one stage only.
 
-Documents are told apart by ``doc_id``.  Rows without one cannot be judged
-and leave the corpus with the first stage.
+Ids may be missing or repeated, so the first stage gives each row a key of its
+own, by which all stages tell documents apart; the mix comes without it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,40 +18,46 @@ from citypulse.llm.stored import stored
 from citypulse.sources.tables import read_table
 
 
+#: Column with each row's key.
+ROW = "_row"
+
+
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among the ids of ``kept``."""
-    return docs.join(kept.select(F.col("id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """The rows of ``docs`` whose key is among the ids of ``kept``."""
+    return docs.join(kept.select(F.col("id").alias("kept_id")), F.col(ROW) == F.col("kept_id"), "left_semi")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: without text or letters."""
+    # Written before use: computed anew, the keys could differ between the decision and the join.
+    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
     prototypes = language_id.learn_prototypes(docs)
-    found = language_id.identify_language(docs, prototypes)
+    found = language_id.identify_language(docs, prototypes, ROW)
     return _keep(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN)) if prototypes else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _keep(docs, exact_dedup.exact_duplicates(docs, ROW).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _keep(docs, ngram_join.similar_documents(docs).where("id = component_id"))
+    return _keep(docs, ngram_join.similar_documents(docs, ROW).where("id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("id").alias("leak_id")), F.col("doc_id") == F.col("leak_id"), "left_anti")
+    leaks = decontaminate.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"), ROW)
+    return docs.join(leaks.select(F.col("id").alias("leak_id")), F.col(ROW) == F.col("leak_id"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's weight asks, numbered by ``copy``."""
-    sizes = docs.select(F.col("doc_id").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size"))
+    sizes = docs.select(F.col(ROW).alias("id"), "source", source_mix.word_count(F.col("text")).alias("size"))
     taken = source_mix.mix_sources(sizes).where("copies > 0").select(F.col("id").alias("mix_id"), "copies")
-    return docs.join(taken, F.col("doc_id") == F.col("mix_id")).select(
-        *(F.col(c) for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.join(taken, F.col(ROW) == F.col("mix_id")).select(
+        *(F.col(c) for c in docs.columns if c not in (ROW, "copy")), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
