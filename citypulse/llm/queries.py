@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import context_mixing, decontaminate, exact_dedup, language_id, license_scan, ngram_join, source_mix
+from citypulse.llm import context_mixing, decontaminate, exact_dedup, language_id, lattice_join, license_scan, ngram_join, source_mix
 from citypulse.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language_id.fold("doc_id", 10) == 0
     found = context_mixing.score_documents(docs.select(F.col("doc_id").alias("id"), "text", (~held_out).alias("training")))
     return found.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding with a cosine of 0.9 or more to another."""
+    return lattice_join.similar_vectors(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
