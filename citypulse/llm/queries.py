@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import context_mixing, decontaminate, exact_dedup, language_id, lattice_join, license_scan, ngram_join, source_mix
+from citypulse.llm import (
+    collocations, context_mixing, decontaminate, exact_dedup, language_id, lattice_join, license_scan, ngram_join, source_mix,
+)
 from citypulse.sources.tables import read_table
 
 
@@ -56,3 +58,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding with a cosine of 0.9 or more to another."""
     return lattice_join.similar_vectors(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
