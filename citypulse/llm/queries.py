@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citypulse.llm import (
     collocations, context_mixing, decontaminate, exact_dedup, language_id, lattice_join, license_scan, ngram_join, source_mix,
+    token_alignment,
 )
 from citypulse.sources.tables import read_table
 
@@ -63,3 +64,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest collocations of each language."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token groups and links of two tokenizers in every document."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
