@@ -28,7 +28,10 @@ from citypulse.llm.stored import stored
 from citypulse.llm.text import text_chunks
 
 #: Text bytes aligned at once; a longer single text is aligned on its own.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
+
+#: Words encoded at once, and words whose tokens a task remembers for its next blocks.
+ENCODED, REMEMBERED = 4096, 400_000
 
 #: Documents of a block in columns, its distinct pairs of linked ids with the number of its documents that hold
 #: them, and all links as places in the list of pairs.
@@ -80,7 +83,7 @@ def spaced(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(nothing, pc.fill_null(texts.cast(pa.large_binary()), nothing), space)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens: before a space that follows no white space and is not the last byte.
 
     Neither tokenizer has a token with a space behind another character.
@@ -95,17 +98,44 @@ def words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(cut), len(data))
 
 
-def _tokens(tokenizer, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Token ids of each piece, and whether their bytes give the piece again."""
-    ids = pa.array(tokenizer.encode([p.decode(errors="replace") for p in pieces.to_pylist()]), pa.list_(pa.int32()))
-    spelled = pa.ListArray.from_arrays(ids.offsets, pa.array(tokenizer.tokens, pa.binary()).take(ids.values))
-    return ids, pc.equal(pc.binary_join(spelled, b""), pieces).to_numpy(zero_copy_only=False)
-
-
-def _ends(tokenizer, pieces: pa.Array, doc: np.ndarray, starts: np.ndarray, name: str) -> pa.Table:
-    """All tokens (``name``) with their document and the byte at which they end in it."""
-    lengths = np.array([len(t) for t in tokenizer.tokens])
-    owner, ids = doc[pc.list_parent_indices(pieces).to_numpy()], pieces.flatten()
+class Words:
+    """Tokens of distinct words (as ``word_cuts`` finds them) on both sides, remembered from block to block."""
+
+    def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
+        self.sides = a, b
+        self.spelling = [pa.array(side.tokens, pa.binary()) for side in self.sides]
+        self.lengths = [np.array([len(t) for t in side.tokens]) for side in self.sides]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.binary())
+        self.tokens = [pa.array([], pa.list_(pa.int32()))] * 2
+        self.right = np.array([], dtype=bool)
+
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Places of the words in ``tokens`` and in ``right``: whether the bytes of both sides' tokens give the word again."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        fresh = words.filter(pc.is_null(pc.index_in(words, value_set=self.known)))
+        for k in range(0, len(fresh), ENCODED):
+            self._encode(fresh.slice(k, ENCODED))
+        self.known = pa.concat_arrays([self.known, fresh])
+        return pc.index_in(words, value_set=self.known).to_numpy()
+
+    def _encode(self, words: pa.Array) -> None:
+        texts = [w.decode(errors="replace") for w in words.to_pylist()]
+        right = np.ones(len(words), dtype=bool)
+        for k, side in enumerate(self.sides):
+            ids = pa.array(side.encode(texts), pa.list_(pa.int32()))
+            spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.spelling[k].take(ids.values)), b"")
+            right &= pc.equal(spelled, words).to_numpy(zero_copy_only=False)
+            self.tokens[k] = pa.concat_arrays([self.tokens[k], ids])
+        self.right = np.concatenate([self.right, right])
+
+
+def _ends(words: pa.Array, lengths: np.ndarray, doc: np.ndarray, starts: np.ndarray, name: str) -> pa.Table:
+    """The tokens of all words (``name``) with their document and the byte at which they end in it."""
+    owner, ids = doc[pc.list_parent_indices(words).to_numpy()], words.flatten()
     ends = np.cumsum(lengths[ids.to_numpy()])
     return pa.table({"doc": owner, "end": ends - starts[owner], name: ids})
 
@@ -115,21 +145,19 @@ def _joined(values: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values), separator)
 
 
-def aligned(a, b, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | list]:
+def aligned(words: Words, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | list]:
     """All of a block's columns but its ids; each text begins with the added space."""
     n = len(offsets) - 1
-    cuts = words(data, offsets)
-    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
-    place = pieces.indices.to_numpy()
+    cuts = word_cuts(data, offsets)
+    found = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+    place = words.look_up(found.dictionary)[found.indices.to_numpy()]
     doc = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-    ids_a, right_a = _tokens(a, pieces.dictionary)
-    ids_b, right_b = _tokens(b, pieces.dictionary)
-    wrong = np.bincount(doc[~(right_a & right_b)[place]], minlength=n) > 0
+    wrong = np.bincount(doc[~words.right[place]], minlength=n) > 0
     wrong |= np.diff(offsets) < 2
     place, doc = place[~wrong[doc]], doc[~wrong[doc]]
     sizes = np.where(wrong, 0, np.diff(offsets))
     starts = np.cumsum(sizes) - sizes
-    left, right = (_ends(t, ids.take(pa.array(place)), doc, starts, name) for t, ids, name in ((a, ids_a, "a"), (b, ids_b, "b")))
+    left, right = (_ends(words.tokens[k].take(pa.array(place)), words.lengths[k], doc, starts, name) for k, name in enumerate("ab"))
     both = left.join(right, ["doc", "end"], join_type="full outer", use_threads=False).sort_by([("doc", "ascending"), ("end", "ascending")])
 
     owner, at_a, at_b = both["doc"].to_numpy(), both["a"].is_valid().to_numpy(), both["b"].is_valid().to_numpy()
@@ -151,11 +179,11 @@ def aligned(a, b, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
 
 def _blocks(definitions) -> Callable:
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = ByteTokenizer(definitions.value[0]), PieceTokenizer(definitions.value[1])
+        words = Words(ByteTokenizer(definitions.value[0]), PieceTokenizer(definitions.value[1]))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for ids, data, offsets in text_chunks(batch.column(0), spaced(batch.column(1)), BLOCK_BYTES):
-                row = {"block": number, "id": ids.to_pylist()} | aligned(a, b, data, offsets)
+                row = {"block": number, "id": ids.to_pylist()} | aligned(words, data, offsets)
                 number += 1
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v)) for v in list(row.values())[1:]]
                 yield pa.record_batch([pa.array([row["block"]]), *lists], names=list(row))
