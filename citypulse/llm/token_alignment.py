@@ -28,10 +28,10 @@ from citypulse.llm.stored import stored
 from citypulse.llm.text import text_chunks
 
 #: Text bytes aligned at once; a longer single text is aligned on its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Words encoded at once, and words whose tokens a task remembers for its next blocks.
-ENCODED, REMEMBERED = 4096, 400_000
+ENCODED, REMEMBERED = 4096, 200_000
 
 #: Documents of a block in columns, its distinct pairs of linked ids with the number of its documents that hold
 #: them, and all links as places in the list of pairs.
@@ -46,21 +46,27 @@ def byte_level_table() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+#: How a byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteTokenizer:
-    """A byte-level BPE, from its JSON file's text."""
+    """A byte-level BPE whose ids follow the order of its merges, from its JSON file's text."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.model = Tokenizer.from_str(definition)
-        self.model.encode_special_tokens = True
-        table, vocabulary = byte_level_table(), self.model.get_vocab()
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self.tokens[k] = bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
+        definition = json.loads(definition)
+        table, vocabulary = byte_level_table(), definition["model"]["vocab"]
+        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+        ranks = {bytes(table[c] for c in token): k for token, k in vocabulary.items() if token not in special}
+        self.tokens = [b""] * (1 + max([*ranks.values(), *special.values()]))
+        for token, k in [*ranks.items(), *((t.encode(), k) for t, k in special.items())]:
+            self.tokens[k] = token
+        self.model = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch(texts, add_special_tokens=False)]
+        return [self.model.encode_ordinary(t) for t in texts]
 
 
 class PieceTokenizer:
@@ -228,7 +234,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str | None = None, piece_token
     spark = docs.sparkSession
     folder = os.environ.get("TOKENIZER_DIR", "")
     with open(byte_tokenizer or os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a:
-        definition = json.dumps(json.load(a))
+        definition = a.read()
     with open(piece_tokenizer or os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
         definitions = spark.sparkContext.broadcast((definition, b.read()))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

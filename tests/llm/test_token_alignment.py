@@ -5,15 +5,27 @@ import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from citypulse.llm import token_alignment
 
 
+class Whole:
+    """The byte-level tokenizer as another library reads it."""
+
+    def __init__(self, path, tokens):
+        self.model, self.tokens = Tokenizer.from_file(path), tokens
+        self.model.encode_special_tokens = True
+
+    def encode(self, texts):
+        return [self.model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ["TOKENIZER_DIR"]
     with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
-        return token_alignment.ByteTokenizer(a.read()), token_alignment.PieceTokenizer(b.read())
+        return Whole(a.name, token_alignment.ByteTokenizer(a.read()).tokens), token_alignment.PieceTokenizer(b.read())
 
 
 def ends(tokenizer, text):
