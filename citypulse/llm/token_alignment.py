@@ -34,9 +34,9 @@ BLOCK_BYTES = 1 << 20
 ENCODED, REMEMBERED = 4096, 200_000
 
 #: Documents of a block in columns, its distinct pairs of linked ids with the number of its documents that hold
-#: them, and all links as places in the list of pairs.
+#: them, and all links as places in the list of pairs, packed as 32-bit integers.
 BLOCK = ("block long, id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-         "groups_sha256 array<string>, pairs array<long>, holders array<long>, links array<int>")
+         "groups_sha256 array<string>, pairs array<long>, holders array<long>, links binary")
 
 
 def byte_level_table() -> dict[str, int]:
@@ -191,8 +191,11 @@ def _blocks(definitions) -> Callable:
             for ids, data, offsets in text_chunks(batch.column(0), spaced(batch.column(1)), BLOCK_BYTES):
                 row = {"block": number, "id": ids.to_pylist()} | aligned(words, data, offsets)
                 number += 1
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v)) for v in list(row.values())[1:]]
-                yield pa.record_batch([pa.array([row["block"]]), *lists], names=list(row))
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v)) for v in list(row.values())[1:-1]]
+                yield pa.record_batch([pa.array([row["block"]]), *lists, pa.array([row["links"].to_numpy().tobytes()])], names=list(row))
+        # The worker waits for its next task; meanwhile the memory is of use to others.
+        words.forget()
+        pa.default_memory_pool().release_unused()
     return blocks
 
 
@@ -200,9 +203,9 @@ def _judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document of a block: sums over its links."""
     for batch in batches:
         for k in range(batch.num_rows):
-            row = {name: batch.column(name)[k].values for name in batch.schema.names}
+            row = {name: batch.column(name)[k].values for name in batch.schema.names if name != "links"}
             sizes = row["n_links"].to_numpy()
-            owner, links = np.repeat(np.arange(len(sizes)), sizes), row["links"].to_numpy()
+            owner, links = np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(batch.column("links")[k].as_buffer(), dtype=np.int32)
             count, best = (np.zeros(len(row["place"]), dtype=np.int64) for _ in range(2))
             count[row["place"].to_numpy()], best[row["place"].to_numpy()] = row["count"].to_numpy(), row["best"].to_numpy()
             sums = [np.zeros(len(sizes), dtype=np.int64) for _ in range(2)]
