@@ -28,10 +28,10 @@ from citypulse.llm.stored import stored
 from citypulse.llm.text import text_chunks
 
 #: Text bytes aligned at once; a longer single text is aligned on its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Words encoded at once, and words whose tokens a task remembers for its next blocks.
-ENCODED, REMEMBERED = 4096, 200_000
+ENCODED, REMEMBERED = 4096, 100_000
 
 #: Documents of a block in columns, its distinct pairs of linked ids with the number of its documents that hold
 #: them, and all links as places in the list of pairs, packed as 32-bit integers.
@@ -83,12 +83,6 @@ class PieceTokenizer:
         return self.model.encode([t[1:] for t in texts], num_threads=1)
 
 
-def spaced(texts: pa.Array) -> pa.Array:
-    """Each text with a space before it; null is empty."""
-    nothing, space = (pa.scalar(x, pa.large_binary()) for x in (b"", b" "))
-    return pc.binary_join_element_wise(nothing, pc.fill_null(texts.cast(pa.large_binary()), nothing), space)
-
-
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens: before a space that follows no white space and is not the last byte.
 
@@ -188,8 +182,8 @@ def _blocks(definitions) -> Callable:
         words = Words(ByteTokenizer(definitions.value[0]), PieceTokenizer(definitions.value[1]))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for ids, data, offsets in text_chunks(batch.column(0), spaced(batch.column(1)), BLOCK_BYTES):
-                row = {"block": number, "id": ids.to_pylist()} | aligned(words, data, offsets)
+            for ids, data, offsets in text_chunks(batch.column(0), batch.column(1), BLOCK_BYTES):
+                row = {"block": number, "id": ids.to_pylist()} | aligned(words, np.insert(data, offsets[:-1], 0x20), offsets + np.arange(len(offsets)))
                 number += 1
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v)) for v in list(row.values())[1:-1]]
                 yield pa.record_batch([pa.array([row["block"]]), *lists, pa.array([row["links"].to_numpy().tobytes()])], names=list(row))
