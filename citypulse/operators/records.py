@@ -24,8 +24,8 @@ ACTIVITY_SCHEMA = (
 )
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Event records in the activity layout, dates parsed strictly.
+def typed_records(records: DataFrame, *more: str) -> DataFrame:
+    """Event records in the activity layout, dates parsed strictly; ``more`` names further columns to keep.
 
     ``startDate``/``endDate`` become zone-less timestamps when written exactly
     as yyyy-MM-ddTHH:mm:ss, else null; the count columns are renamed.
@@ -39,6 +39,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         F.col("type"),
         F.col("peopleJoin").cast("int").alias("people_join"),
         F.col("peopleInterested").cast("int").alias("people_interested"),
+        *more,
     )
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import cells, records, reports
+from citypulse.operators import cells, enrich, records, reports
+from citypulse.plans import refresh
 from citypulse.plans.analysis import deduplicated, load_activities, load_records
 from citypulse.plans.stages import analysis_to_cells
 from citypulse.sources.records_json import json_lines, records_to_json as write_json
 from citypulse.sources.tables import read_table, run_dir
-from citypulse.sources.versions import read_latest, write_version
+from citypulse.sources.versions import read_latest, replace_rows, write_version
 
 
 def new_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,28 @@ def records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived files that no written record names as its source yet."""
     pages = read_table(spark, data_dir, "archived_pages").select("path", "saved_at")
-    sources = load_records(spark, data_dir).select(F.col("source").alias("_source")).distinct()
-    key = F.regexp_extract(F.col("path"), r"^.*?/(run-.*)$", 1)
-    keyed = pages.withColumn("_key", F.when(F.col("path").rlike(r"/run-"), key))
-    return keyed.join(sources, on=F.col("_key") == F.col("_source"), how="left_anti").select("path", "saved_at")
+    return refresh.pending_pages(pages, load_records(spark, data_dir))
+
+
+def _stored_records(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Start a record table from the given records."""
+    raw = load_records(spark, data_dir)
+    replace_rows(records.typed_records(raw, "source", "written_at"), root, 0)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One recurring run over the archive: new files into the record table, and its reports into the store."""
+    root = run_dir(spark, "incremental_refresh")
+    _stored_records(spark, data_dir, root + "/records")
+    write_version(read_table(spark, data_dir, "cell_store"), root + "/store", 0)
+    gazetteer = enrich.gazetteer_from_responses(read_table(spark, data_dir, "place_responses"))
+    return refresh.incremental_refresh(read_table(spark, data_dir, "archived_pages"), gazetteer, root)
+
+
+def resaved_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record table after files saved again since their extraction were extracted anew."""
+    root = run_dir(spark, "resaved_files_refresh")
+    _stored_records(spark, data_dir, root + "/records")
+    gazetteer = enrich.gazetteer_from_responses(read_table(spark, data_dir, "place_responses"))
+    table = refresh.resaved_files_refresh(read_table(spark, data_dir, "archived_pages"), gazetteer, root)
+    return table.select(*records.ACTIVITY_COLUMNS, "source")

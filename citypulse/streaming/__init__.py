@@ -2,7 +2,7 @@
 
 Every stream keeps its progress in a checkpoint folder, so a restart
 resumes after the last committed micro-batch.  Sinks are written per batch
-id as versioned folders (``citypulse.sources.versions``): a replayed batch
-rewrites the same version, and readers only see committed versions, so
-nothing is lost or counted twice across restarts.
+id as versions (``citypulse.sources.versions``): a batch that broke off is
+written anew, one that was published is skipped when it comes again, and
+readers see published versions only, so nothing is lost or counted twice.
 """

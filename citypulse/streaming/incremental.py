@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from citypulse.operators import cells as cell_ops
 from citypulse.operators import records as rec
 from citypulse.operators.reports import ALL_REPORT_COLUMNS, mean_people, report_row_ids
-from citypulse.sources.versions import committed_versions, read_latest, version_path, write_version
-from citypulse.streaming.records import table_as_of, fold_changes
+from citypulse.sources.versions import append_rows, read_latest, read_rows, replace_rows, version_paths, write_version
+from citypulse.streaming.records import fold_changes, table_as_of
 
 # Sink table of each report: its keys, the column whose non-null values ``total`` counts, its cap.
 REPORT_KEYS = (
@@ -122,34 +122,38 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, columns) -> Column:
     return cond
 
 
+def current_rows(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The preferred row of each id of ``touched`` among the table's rows; other ids are left out before anything is grouped."""
+    ids = touched.select(F.col("id").alias("_tid"))
+    own = rows.select(*rec.ACTIVITY_COLUMNS).join(ids, on=rows["id"].eqNullSafe(ids["_tid"]), how="left_semi")
+    return rec.dedup_activities(own)
+
+
 def start_incremental(record_stream: DataFrame, table_root: str, state_root: str, publish,
                       checkpoint: str, trigger: dict | None = None, compact_every: int = 10):
     """Maintain the deduplicated table and the keyed report state; ``publish(spark, state, batch_id)``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         best_new = rec.dedup_activities(rec.typed_records(batch))
-        previous = table_as_of(spark, table_root, before=batch_id)
-        if previous is None:
-            changed = best_new
-        else:
-            touched = best_new.select(F.col("id").alias("_tid"))
-            old = previous.join(touched, on=previous["id"].eqNullSafe(touched["_tid"]), how="left_semi")
+        rows = read_rows(spark, table_root, before=batch_id)
+        changed = best_new
+        if rows is not None:
+            old = current_rows(rows, best_new)
             decided = rec.dedup_activities(old.unionByName(best_new))
             changed = decided.join(old, on=_null_safe_equal(decided, old, rec.ACTIVITY_COLUMNS),
                                    how="left_anti")
-        write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
-        changed = spark.read.parquet(version_path(f"{table_root}/changes", batch_id))
+        append_rows(changed.select(*rec.ACTIVITY_COLUMNS), table_root, batch_id)
+        changed = spark.read.parquet(version_paths(spark, f"{table_root}/changes")[batch_id])
         if batch_id % compact_every == 0:
-            write_version(fold_changes(previous, changed), f"{table_root}/snapshots", batch_id)
+            replace_rows(fold_changes(table_as_of(spark, table_root, before=batch_id), changed), table_root, batch_id)
         deltas = changed.withColumn("sign", F.lit(1))
-        if previous is not None:
-            ids = changed.select(F.col("id").alias("_cid"))
-            retracted = previous.join(ids, on=previous["id"].eqNullSafe(ids["_cid"]), how="left_semi")
-            deltas = deltas.unionByName(retracted.select(*rec.ACTIVITY_COLUMNS).withColumn("sign", F.lit(-1)))
-        earlier = [v for v in committed_versions(spark, state_root) if v < batch_id]
-        prior_state = spark.read.parquet(version_path(state_root, earlier[-1])) if earlier else None
-        write_version(fold_state(prior_state, deltas), state_root, batch_id)
-        publish(spark, spark.read.parquet(version_path(state_root, batch_id)), batch_id)
+        if rows is not None:
+            deltas = deltas.unionByName(current_rows(rows, changed).withColumn("sign", F.lit(-1)))
+        states = version_paths(spark, state_root)
+        earlier = [path for number, path in states.items() if number < batch_id]
+        prior_state = spark.read.parquet(earlier[-1]) if earlier else None
+        state = write_version(fold_state(prior_state, deltas), state_root, batch_id)
+        publish(spark, spark.read.parquet(state), batch_id)
 
     return (record_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -170,7 +174,7 @@ def publish_cells(store_root: str):
     do not (ids shift as keys appear) are thereby retracted.
     """
     def publish(spark: SparkSession, state: DataFrame, batch_id: int) -> None:
-        base = spark.read.parquet(version_path(store_root, 0))
+        base = spark.read.parquet(version_paths(spark, store_root)[0])
         new_cells = cell_ops.report_cells(reports_from_state(state))
         write_version(cell_ops.report_upsert(base, new_cells), store_root, batch_id + 1)
 

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.dates import day_start, listing_day, microseconds_between
 from citypulse.operators import records as rec
-from citypulse.sources.versions import (
-    committed_versions, version_path, write_version,
-)
+from citypulse.sources.versions import append_rows, read_rows, replace_rows, version_paths, write_version
 
 
 def preferred_state(record_stream: DataFrame) -> DataFrame:
@@ -30,30 +28,14 @@ def preferred_state(record_stream: DataFrame) -> DataFrame:
 
 def read_changes(spark: SparkSession, changes_root: str) -> DataFrame | None:
     """All committed change sets of a stream (one version per micro-batch)."""
-    versions = committed_versions(spark, changes_root)
-    if not versions:
-        return None
-    return spark.read.parquet(*[version_path(changes_root, v) for v in versions])
+    paths = version_paths(spark, changes_root).values()
+    return spark.read.parquet(*paths) if paths else None
 
 
 def table_as_of(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
-    """The table from the latest snapshot and the change sets after it (versions < ``before``)."""
-    def upto(versions):
-        return [v for v in versions if before is None or v < before]
-
-    snapshots = upto(committed_versions(spark, f"{table_root}/snapshots"))
-    last = snapshots[-1] if snapshots else -1
-    changes = [v for v in upto(committed_versions(spark, f"{table_root}/changes")) if v > last]
-    if not snapshots and not changes:
-        return None
-    snapshot = spark.read.parquet(version_path(f"{table_root}/snapshots", last)) if snapshots else None
-    if not changes:
-        return snapshot
-    later = spark.read.parquet(*[version_path(f"{table_root}/changes", v) for v in changes])
-    rows = later.select(*rec.ACTIVITY_COLUMNS)
-    if snapshot is not None:
-        rows = snapshot.select(*rec.ACTIVITY_COLUMNS).unionByName(rows)
-    return rec.dedup_activities(rows)
+    """The preferred row of every id in the table, optionally as before some batch."""
+    rows = read_rows(spark, table_root, before)
+    return None if rows is None else rec.dedup_activities(rows.select(*rec.ACTIVITY_COLUMNS))
 
 
 def read_dedup(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -95,9 +77,9 @@ def start_dedup(record_stream: DataFrame, table_root: str, checkpoint: str,
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        write_version(changed.select(*rec.ACTIVITY_COLUMNS), f"{table_root}/changes", batch_id)
+        append_rows(changed.select(*rec.ACTIVITY_COLUMNS), table_root, batch_id)
         if batch_id % compact_every == 0:
-            write_version(table_as_of(spark, table_root, before=batch_id + 1), f"{table_root}/snapshots", batch_id)
+            replace_rows(table_as_of(spark, table_root, before=batch_id + 1), table_root, batch_id)
         if on_table is not None:
             on_table(spark, table_as_of(spark, table_root, before=batch_id + 1), batch_id)
 

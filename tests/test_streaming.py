@@ -110,3 +110,40 @@ def test_dedup_change_sets_and_compaction(spark, odd_dir):
         record_streams.start_dedup(stream, base + "/table", base + "/ck", compact_every=3).awaitTermination()
     batch = records.dedup_activities(records.typed_records(recs))
     assert _sorted(record_streams.read_dedup(spark, base + "/table")) == _sorted(batch)
+
+
+def test_a_batch_that_broke_off_counts_once(spark, odd_dir, monkeypatch):
+    """The first write of every table fails after its rows are written; the stream goes on from its checkpoint."""
+    from citypulse.operators import enrich
+    from citypulse.plans.stages import EXTRACTED_COLUMNS, parse_pages
+    from citypulse.sources import archive, records_json, versions
+    from citypulse.streaming import pages as page_streams
+
+    real, failed = versions.write_version, set()
+
+    def fails_once(df, root, number, write=None):
+        def and_breaks(rows, path):
+            (write or (lambda r, p: r.write.parquet(p)))(rows, path)
+            if root not in failed:
+                failed.add(root)
+                raise OSError("made up for the test")
+        return real(df, root, number, and_breaks)
+
+    monkeypatch.setattr(page_streams, "write_version", fails_once)
+    base = tempfile.mkdtemp(prefix="stream-broken-")
+    pages = spark.read.parquet(f"{odd_dir}/archived_pages.parquet").limit(40).cache()
+    gazetteer = enrich.gazetteer_from_responses(spark.read.parquet(f"{odd_dir}/place_responses.parquet"))
+    archive.write_files(pages, base + "/archive", base + "/manifest")
+    for _ in range(5):
+        stream = page_streams.archive_file_stream(spark, base + "/archive")
+        query = page_streams.start_extract_pages(stream, gazetteer, base + "/out", base + "/ck")
+        try:
+            query.awaitTermination()
+            break
+        except Exception:
+            continue
+    assert len(failed) == 4
+    want = parse_pages(pages, gazetteer).where("reason IS NULL").select(*EXTRACTED_COLUMNS)
+    assert _sorted(page_streams.read_extracted(spark, base + "/out")) == _sorted(want)
+    lines = records_json.records_from_json(spark, *versions.version_paths(spark, base + "/out/json").values())
+    assert lines.count() == want.count()
