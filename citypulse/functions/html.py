@@ -133,18 +133,19 @@ def inner_text(markup: Column) -> Column:
 
 
 def element_spans(masked: Column, tag: str, accept: Callable[[Column], Column]) -> Column:
-    """Character spans of the outermost ``tag`` elements whose start tag passes ``accept``.
+    """Character spans of all ``tag`` elements whose start tag passes ``accept``, in document order.
 
     ``masked`` is markup with comments blanked (see ``mask_comments``).  The
     result is an array of structs with 0-based offsets: ``start`` (the '<' of
     the start tag), ``inner`` (just after it), ``inner_end`` (the '<' of the
-    matching end tag) and ``end`` (just after the end tag).  Nested elements
-    of the same tag are counted, so the matching end tag is found.  An element
-    that is never closed runs to the end of the text.
+    matching end tag) and ``end`` (just after the end tag).  Elements of the
+    same tag inside an element are paired with their own end tags, and are
+    returned too if they pass.  An element that is never closed runs to the
+    end of the text.
 
     The text is split before every start or end tag of ``tag``; each piece is
     classified once (its length, its kind and the length of its leading tag)
-    and a fold over those integers tracks depth and offsets.
+    and a fold over those integers keeps the elements still open and the offsets.
     """
     pieces = F.split(masked, r"(?i)(?=</?" + tag + r"[\s/>])", -1)
     first_is_tag = r"(?i)^</?" + tag + r"[\s/>]"
@@ -164,43 +165,35 @@ def element_spans(masked: Column, tag: str, accept: Callable[[Column], Column])
 
     init = F.struct(
         F.lit(0).alias("pos"),
-        F.lit(0).alias("depth"),
-        F.lit(0).alias("start"),
-        F.lit(0).alias("inner"),
+        F.array().cast("array<struct<start:int,inner:int,accepted:boolean>>").alias("open"),
         F.array().cast(SPAN_TYPE).alias("spans"),
     )
 
-    def span(acc: Column, inner_end: Column, end: Column) -> Column:
+    def span(element: Column, inner_end: Column, end: Column) -> Column:
         return F.struct(
-            acc["start"].alias("start"),
-            acc["inner"].alias("inner"),
+            element["start"].alias("start"),
+            element["inner"].alias("inner"),
             inner_end.alias("inner_end"),
             end.alias("end"),
         )
 
     def step(acc: Column, p: Column) -> Column:
-        depth, pos, kind = acc["depth"], acc["pos"], p["kind"]
-        starts = (kind == 1) & (depth == 0)
-        nested = (kind != 0) & (kind != 3) & (depth > 0)
+        pos, kind, depth = acc["pos"], p["kind"], F.size(acc["open"])
+        opens = (kind == 1) | ((kind == 2) & (depth > 0))
         closes = (kind == 3) & (depth > 0)
-        new_depth = (
-            F.when(starts, 1).when(nested, depth + 1).when(closes, depth - 1).otherwise(depth)
-        )
-        spans = F.when(
-            closes & (depth == 1), F.array_append(acc["spans"], span(acc, pos, pos + p["head"]))
-        ).otherwise(acc["spans"])
+        last = F.get(acc["open"], depth - 1)
+        element = F.struct(pos.alias("start"), (pos + p["head"]).alias("inner"), (kind == 1).alias("accepted"))
         return F.struct(
             (pos + p["n"]).alias("pos"),
-            new_depth.alias("depth"),
-            F.when(starts, pos).otherwise(acc["start"]).alias("start"),
-            F.when(starts, pos + p["head"]).otherwise(acc["inner"]).alias("inner"),
-            spans.alias("spans"),
+            F.when(opens, F.array_append(acc["open"], element))
+            .when(closes, F.slice(acc["open"], 1, depth - 1)).otherwise(acc["open"]).alias("open"),
+            F.when(closes & last["accepted"], F.array_append(acc["spans"], span(last, pos, pos + p["head"])))
+            .otherwise(acc["spans"]).alias("spans"),
         )
 
     def finish(acc: Column) -> Column:
-        return F.when(
-            acc["depth"] > 0, F.array_append(acc["spans"], span(acc, acc["pos"], acc["pos"]))
-        ).otherwise(acc["spans"])
+        unclosed = F.transform(F.filter(acc["open"], lambda e: e["accepted"]), lambda e: span(e, acc["pos"], acc["pos"]))
+        return F.array_sort(F.concat(acc["spans"], unclosed))
 
     return F.aggregate(F.transform(pieces, classify), init, step, finish)
 

@@ -52,7 +52,7 @@ def with_container_fragment(pages: DataFrame, html_col: str = "html", name: str
 
 
 def entry_spans(html: Column, entry_class: str = ENTRY_CLASS) -> Column:
-    """Spans of the outermost ``li`` elements with class token ``entry_class``."""
+    """Spans of the ``li`` elements with class token ``entry_class``."""
     return element_spans(mask_comments(html), "li", lambda head: has_class_token(head, entry_class))
 
 

@@ -104,3 +104,13 @@ def test_values_are_read_as_text_and_names_keep_their_case(spark):
     assert set(parsed) == {"0", "1"} and parsed["1"].reason == "bad count"
     assert (parsed["0"].title, parsed["0"].people_join, parsed["0"].reason) == ("it's &apos;", 12, None)
     assert _fragments(spark, [f"{CONTAINER.upper()}</ul>", f"{CONTAINER.replace('ul class', 'UL CLASS')}</UL>"]) == [None, ""]
+
+
+def test_an_entry_inside_an_entry(spark):
+    """Markup made up for the test: entries inside entries, one of them never closed."""
+    inner = '<li class="list-entry">b<ul><li>x</li></ul></li>'
+    outer = f'<li class="list-entry">a<ul>{inner}<li>y</li></ul></li>'
+    rows = [("/1", outer + inner), ("/2", f'<li>z</li><li class="list-entry">{inner}')]
+    found = extract.listing_entries(spark.createDataFrame(rows, "path string, html string")).orderBy("path", "pos").collect()
+    assert [tuple(r) for r in found] == [
+        ("/1", 0, outer), ("/1", 1, inner), ("/1", 2, inner), ("/2", 0, f'<li class="list-entry">{inner}'), ("/2", 1, inner)]
