@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import cells, crawl, enrich, extract, records, reports
-from citypulse.plans.crawl import append_error_log, archive_pages, load_responses
+from citypulse.plans.crawl import append_error_log, archive_pages, load_markup
 from citypulse.sources.archive import scan_files
 from citypulse.sources.records_json import records_from_json, records_to_json
 from citypulse.sources.tables import read_table, run_dir
@@ -74,7 +74,7 @@ def pages_to_reports(spark: SparkSession, source_dir: str, gazetteer: DataFrame,
 def responses_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three stages: responses -> archive files -> JSON records -> five reports."""
     base = run_dir(spark, "responses_to_reports")
-    responses = load_responses(spark, data_dir)
+    responses = load_markup(spark, data_dir)
     append_error_log(responses, f"{base}/error_log")
     archive_pages(crawl.pagination_cutoff(responses), f"{base}/archive", f"{base}/manifest")
     gazetteer = enrich.gazetteer_from_responses(read_table(spark, data_dir, "place_responses"))
