@@ -7,7 +7,9 @@ writes each stage's result to the cluster's shared folder and passes it on
 read back, so that a lost executor costs tasks of one stage only.
 
 Ids may be missing or repeated, so the first stage gives each row a key of its
-own, by which all stages tell documents apart; the mix comes without it.
+own, by which all stages tell documents apart.  It is the last column until the
+mix, which comes without it.  Documents can have further columns of any name;
+the columns added here take names that are free.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,46 +20,51 @@ from citypulse.llm.stored import stored
 from citypulse.sources.tables import read_table
 
 
-#: Column with each row's key.
-ROW = "_row"
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is among the ids of ``kept``."""
-    return docs.join(kept.select(F.col("id").alias("kept_id")), F.col(ROW) == F.col("kept_id"), "left_semi")
+def _chosen(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose key is among the ids of ``rows`` (``left_semi``), or is not (``left_anti``)."""
+    ids = rows.select(F.col("id").alias("chosen"))
+    return docs.join(ids, docs[docs.columns[-1]] == ids["chosen"], how)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: without text or letters."""
     # Written before use: computed anew, the keys could differ between the decision and the join.
-    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    docs = stored(docs.withColumn(free_name(docs, "_row"), F.monotonically_increasing_id()), "numbered-documents")
     prototypes = language_id.learn_prototypes(docs)
-    found = language_id.identify_language(docs, prototypes, ROW)
-    return _keep(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN)) if prototypes else docs
+    found = language_id.identify_language(docs, prototypes, docs.columns[-1])
+    return _chosen(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN), "left_semi") if prototypes else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs, ROW).where("kept"))
+    return _chosen(docs, exact_dedup.exact_duplicates(docs, docs.columns[-1]).where("kept"), "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _keep(docs, ngram_join.similar_documents(docs, ROW).where("id = component_id"))
+    return _chosen(docs, ngram_join.similar_documents(docs, docs.columns[-1]).where("id = component_id"), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"), ROW)
-    return docs.join(leaks.select(F.col("id").alias("leak_id")), F.col(ROW) == F.col("leak_id"), "left_anti")
+    leaks = decontaminate.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"), docs.columns[-1])
+    return _chosen(docs, leaks, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's weight asks, numbered by ``copy``."""
-    sizes = docs.select(F.col(ROW).alias("id"), "source", source_mix.word_count(F.col("text")).alias("size"))
-    taken = source_mix.mix_sources(sizes).where("copies > 0").select(F.col("id").alias("mix_id"), "copies")
-    return docs.join(taken, F.col(ROW) == F.col("mix_id")).select(
-        *(F.col(c) for c in docs.columns if c not in (ROW, "copy")), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """The training mix: each document as often as its source's weight asks, its copies numbered in the last column, ``copy``."""
+    *columns, key = [docs[f"`{c.replace('`', '``')}`"] for c in docs.columns]
+    taken = source_mix.mix_sources(docs.select(key.alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")))
+    taken = taken.where("copies > 0").select(F.col("id").alias("mixed"), F.sequence(F.lit(1), "copies").alias("numbers"))
+    return docs.join(taken, key == taken["mixed"]).select(*columns, F.explode(taken["numbers"]).alias(free_name(docs, "copy")))
 
 
 STAGES = [
