@@ -36,9 +36,9 @@ def key_order(keys: Sequence[str]) -> list[Column]:
     return [F.col(k).asc_nulls_last() for k in keys]
 
 
-def report_row_ids(report: DataFrame, keys: Sequence[str], name: str = "id") -> DataFrame:
-    """Number rows 1..n in ascending key order (nulls last) as column ``name``."""
-    return report.withColumn(name, F.row_number().over(Window.orderBy(*key_order(keys))).cast("bigint"))
+def report_row_ids(report: DataFrame, keys: Sequence[str], name: str = "id", by: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..n in ascending key order (nulls last) as column ``name``, anew for each value of ``by``."""
+    return report.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*key_order(keys))).cast("bigint"))
 
 
 def report_limit(report: DataFrame, n: int | None = 200, id_col: str = "id") -> DataFrame:

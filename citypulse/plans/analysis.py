@@ -1,8 +1,9 @@
 """Analysis-stage jobs over the extracted event records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citypulse.operators import graph, insights, learn, quality, records, reports, sketches, weekly
+from citypulse.operators import graph, insights, learn, quality, records, report_state, reports, sketches, weekly
 from citypulse.sources.tables import read_table, run_dir, shared_dir
 
 
@@ -171,3 +172,9 @@ def type_from_title_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_forecast_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.attendance_forecast_learned(deduplicated(spark, data_dir), load_records(spark, data_dir))
+
+
+def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five reports as they stood at the end of each past month."""
+    written = load_records(spark, data_dir).withColumn("month", F.date_format("written_at", "yyyy-MM"))
+    return report_state.report_backfill(records.typed_records(written, "month"))

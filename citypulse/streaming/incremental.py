@@ -29,85 +29,10 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import cells as cell_ops
 from citypulse.operators import records as rec
-from citypulse.operators.reports import ALL_REPORT_COLUMNS, mean_people, report_row_ids
+from citypulse.operators.report_state import fold_state, reports_from_state
 from citypulse.sources.versions import append_rows, read_latest, read_rows, replace_rows, version_paths, write_version
 from citypulse.streaming.records import fold_changes, table_as_of
 
-# Sink table of each report: its keys, the column whose non-null values ``total`` counts, its cap.
-REPORT_KEYS = (
-    ("group", ("type",), "people_interested", 200),
-    ("location", ("location",), "people_interested", 200),
-    ("location_group", ("location", "type"), "people_interested", 200),
-    ("y_s_group", ("type", "year", "season"), "year", None),
-    ("s_group", ("location", "season"), "season", None),
-)
-KEY_COLUMNS = (("type", "string"), ("location", "string"), ("year", "int"), ("season", "int"))
-SUMS = ("rows", "n_counted", "n_pi", "s_pi", "n_pj", "s_pj")
-
-
-def keyed_deltas(deltas: DataFrame) -> DataFrame:
-    """Signed contributions of changed rows to every report key of the five reports."""
-    projected = rec.calendar_projection(deltas)
-    sign = F.col("sign").cast("bigint")
-
-    def counted(c):
-        return F.sum(F.when(F.col(c).isNotNull(), sign).otherwise(0))
-
-    parts = []
-    for table, keys, counted_col, _ in REPORT_KEYS:
-        agg = projected.groupBy(*keys).agg(
-            F.sum(sign).alias("rows"),
-            counted(counted_col).alias("n_counted"),
-            counted("people_interested").alias("n_pi"),
-            F.sum(F.coalesce(F.col("people_interested").cast("bigint"), F.lit(0)) * sign).alias("s_pi"),
-            counted("people_join").alias("n_pj"),
-            F.sum(F.coalesce(F.col("people_join").cast("bigint"), F.lit(0)) * sign).alias("s_pj"),
-        )
-        parts.append(agg.select(
-            F.lit(table).alias("report"),
-            *[(F.col(k) if k in keys else F.lit(None)).cast(t).alias(k) for k, t in KEY_COLUMNS],
-            *SUMS,
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def fold_state(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Add keyed deltas to the previous state (keys with no rows left are dropped)."""
-    rows = keyed_deltas(deltas)
-    if previous is not None:
-        rows = previous.unionByName(rows)
-    state = rows.groupBy("report", *[k for k, _ in KEY_COLUMNS]).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in SUMS])
-    return state.where(F.col("rows") > 0)
-
-
-def reports_from_state(state: DataFrame) -> DataFrame:
-    """The five reports (``all_reports`` layout) from the keyed state."""
-    parts = []
-    for table, keys, _, cap in REPORT_KEYS:
-        live = state.where(F.col("report") == table).select(
-            *keys,
-            F.col("n_counted").alias("total"),
-            F.when(F.col("n_pi") > 0, F.col("s_pi")).alias("pinum"),
-            F.when(F.col("n_pj") > 0, F.col("s_pj")).alias("pjnum"),
-        )
-        scored = live.withColumn("level", mean_people(F.col("total"), F.col("pinum"), F.col("pjnum")))
-        numbered = report_row_ids(scored, list(keys))
-        if cap is not None:
-            numbered = numbered.where(F.col("id") <= cap)
-        parts.append(numbered.select(
-            F.lit(table).alias("report"),
-            *[(F.col(n) if n in numbered.columns else F.lit(None)).cast(t).alias(n) for n, t in ALL_REPORT_COLUMNS],
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def level_by_type_from_state(state: DataFrame) -> DataFrame:
     """The per-type report from the keyed state."""
     return reports_from_state(state.where(F.col("report") == "group")).where(
