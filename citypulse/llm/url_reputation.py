@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Second-level labels under which countries register domains, as in ``co.uk``.
+SHARED_LABELS = ("ac", "co", "com", "edu", "gob", "gov", "mil", "ne", "net", "nom", "or", "org", "sch")
 #: From the narrowest group to the widest.
 LEVELS = ("host", "domain", "suffix")
 
@@ -60,8 +62,11 @@ def host_reputation(labelled: DataFrame, hosts: DataFrame, z: float = 1.64) -> D
     it.  A host without labelled pages has its domain's share.
     """
     def levels(df: DataFrame) -> DataFrame:
-        return (df.withColumn("domain", F.substring_index("host", ".", -2))
-                .withColumn("suffix", F.substring_index("host", ".", -1)))
+        shared = F.col("host").rlike(rf"\.({'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+
+        def last(labels: int) -> Column:
+            return F.when(shared, F.substring_index("host", ".", -labels - 1)).otherwise(F.substring_index("host", ".", -labels))
+        return df.withColumn("domain", last(2)).withColumn("suffix", last(1))
 
     by_host = levels(labelled.where("bad IS NOT NULL").groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum("bad").alias("bad")))
     out = levels(hosts.select("host").distinct())
