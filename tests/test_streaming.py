@@ -147,3 +147,23 @@ def test_a_batch_that_broke_off_counts_once(spark, odd_dir, monkeypatch):
     assert _sorted(page_streams.read_extracted(spark, base + "/out")) == _sorted(want)
     lines = records_json.records_from_json(spark, *versions.version_paths(spark, base + "/out/json").values())
     assert lines.count() == want.count()
+
+
+def test_waiting_files_are_one_batch_up_to_its_bytes(spark):
+    """Listing files made up for the test."""
+    from citypulse.sources import archive
+    from citypulse.streaming import pages as page_streams
+
+    base = tempfile.mkdtemp(prefix="stream-batches-")
+    pages = spark.range(12).select(F.format_string("run-1/2009/20090605-music-%d", "id").alias("path"), F.repeat(F.lit("x"), 1000).alias("html"))
+    archive.write_files(pages, base + "/archive", base + "/manifest")
+
+    def batches(name, **options):
+        sizes = []
+        stream = page_streams.archive_file_stream(spark, base + "/archive", **options)
+        stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).option(
+            "checkpointLocation", f"{base}/{name}").trigger(availableNow=True).start().awaitTermination()
+        return sizes
+
+    assert batches("all") == [12]
+    assert batches("small", batch_bytes=4000) == [4, 4, 4]
