@@ -204,3 +204,16 @@ def test_empty_tables(docs):
     assert license_scan.scan_licenses(none).count() == 0
     assert language_id.learn_prototypes(none) == {}
     assert context_mixing.score_documents(none.selectExpr("doc_id AS id", "text", "true AS training")).count() == 0
+
+
+def test_word_frequencies_cover_all_files(spark, monkeypatch):
+    """Texts made up for the test."""
+    seen, index = {}, license_scan.rare_word_index
+
+    def watched(templates, frequencies, coverage):
+        seen.update(frequencies)
+        return index(templates, frequencies, coverage)
+
+    monkeypatch.setattr(license_scan, "rare_word_index", watched)
+    license_scan.scan_licenses(spark.range(2500).select(F.col("id").alias("doc_id"), F.lit("a mozilla page").alias("text")))
+    assert seen == {"a": 2500, "mozilla": 2500}
