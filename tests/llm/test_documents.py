@@ -188,6 +188,15 @@ def test_word_order_counts_and_layout_does_not(spark, medium_dir):
     assert len(pairs) > 50 and sum(a < b for a, b in pairs) > 0.8 * len(pairs)
 
 
+def test_mixing_learns_from_every_training_text(spark, monkeypatch):
+    """Texts made up for the test: every byte and end of the training texts counts, none of the other text."""
+    learnt = []
+    monkeypatch.setattr(context_mixing.Mixer, "learn", lambda self, cells, often: learnt.append(int(often.sum())))
+    rows = [(k, f"t{k % 7} is", True) for k in range(500)] + [(500, "held out", False)]
+    assert context_mixing.score_documents(spark.createDataFrame(rows, "id long, text string, training boolean")).count() == 501
+    assert learnt == [500 * (len("t0 is") + 1) * 8]
+
+
 def test_scores_of_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 1000)
     rows = [(1, "a b", True)] * 3 + [(None, "a", True), (2, None, None), (3, "", True), (4, "one two three " * 1000, True), (5, "x" * 5000, False)]
