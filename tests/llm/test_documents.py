@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -197,6 +198,28 @@ def test_mixing_learns_from_every_training_text(spark, monkeypatch):
     assert learnt == [500 * (len("t0 is") + 1) * 8]
 
 
+def test_contexts_take_little_memory():
+    """Words made up for the test; numpy reports to tracemalloc what its arrays take."""
+    rng = np.random.default_rng(1)
+    words = [bytes(rng.integers(97, 123, k % 9 + 2, dtype=np.uint8)) for k in range(30_000)]
+    data = np.frombuffer(b" ".join(words[k] for k in (rng.random(300_000) ** 3 * len(words)).astype(int)), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        found = context_mixing.find_contexts(data, np.array([0, len(data)]), 8)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.often[found.pair].sum() == 300_000
+    assert peak < 16 * len(data)
+
+
+def test_distinct_hashes_that_differ_in_low_bits_only():
+    values = np.array([7, 3, 7, 1, 1 << 63, 3], dtype=np.uint64)
+    kinds, first, which = context_mixing._distinct(values)
+    assert kinds.tolist() == [1, 3, 7, 1 << 63]
+    assert (first.tolist(), which.tolist()) == ([3, 1, 0, 4], [2, 1, 2, 0, 3, 1])
+
+
 def test_scores_of_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 1000)
     rows = [(1, "a b", True)] * 3 + [(None, "a", True), (2, None, None), (3, "", True), (4, "one two three " * 1000, True), (5, "x" * 5000, False)]
