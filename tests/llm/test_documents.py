@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +221,28 @@ def test_distinct_hashes_that_differ_in_low_bits_only():
     assert (first.tolist(), which.tolist()) == ([3, 1, 0, 4], [2, 1, 2, 0, 3, 1])
 
 
+def test_only_contexts_that_stand_elsewhere_are_worked_out(monkeypatch):
+    """Answers equal plain counts; words made up for the test, most of which occur once."""
+    text = b" ".join(b"%d" % (k * k * 7919) for k in range(300)) + b" the cat and the cow and the car"
+    block = pa.record_batch([[0], [True], [[0]], [[0]], [[len(text)]], [pa.compress(text, "zstd", asbytes=True)]],
+                            names=["block", "training", "rows", "ids", "ends", "text"])
+    asked, worked, log = list(context_mixing._ask(1)([block])), [], np.log
+    monkeypatch.setattr(np, "log", lambda x: worked.append(np.size(x)) or log(x))
+    answers = pa.Table.from_batches(list(context_mixing._answer(asked)))
+    guesses, seen, _ = context_mixing._answered(answers)
+
+    found = context_mixing.find_contexts(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 1)
+    items = list(zip(found.keys.tolist(), found.often.tolist(), strict=True))
+    counts = Counter()
+    for key, often in items:
+        counts.update({(k, key >> 8 - k): often for k in range(9)})
+    for (key, _), said, often in zip(items, guesses.view(np.int8).reshape(-1, 8).tolist(), seen.tolist(), strict=True):
+        left = [max(counts[k, key >> 8 - k] - 1, 0) for k in range(9)]
+        assert said == [round(max(-32, min(32, 4 * math.log((b + 0.05) / (a - b + 0.05))))) for a, b in zip(left, left[1:], strict=False)]
+        assert often == sum(left[0] >= x for x in (1, 2, 8))
+    assert sum(worked) == 8 * sum(counts[0, key >> 8] > 1 for key, _ in items) < 8 * len(items)
+
+
 def test_scores_of_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 1000)
     rows = [(1, "a b", True)] * 3 + [(None, "a", True), (2, None, None), (3, "", True), (4, "one two three " * 1000, True), (5, "x" * 5000, False)]
