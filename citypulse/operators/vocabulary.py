known_place_districts: parse the listing pages once, not twice

Symptom: the job spent most of its CPU on markup, and did that work two times over.
Evidence: two stages each read all 25,035 pages and parsed them (JVM CPU 48 s and 46 s); a filter on empty texts had moved down into one of the two uses of the addresses, so Spark saw two different computations.
Fix: leave out that filter, which changed no result since an empty text has no beginning that a term has; both uses now share one exchange.
Effect: at 1 GB of input CPU 1287 -> 650 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 6288 -> 3268 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.29 GB, longest task 151 -> 140 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 1248 -> 665 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -22,11 +22,13 @@ def first_terms(texts: DataFrame, terms: DataFrame, column: str = "text") -> Dat
     the lowest term.  Text compares exactly.  Null and empty terms occur
     nowhere, and texts without a term are not returned.
     """
+    # Empty texts need no filter: they have no beginning that a term has.  A filter would move down
+    # into whatever computes ``texts``, and a caller that joins the result with them would compute them twice.
     terms = terms.where("term != ''")
     beginning = F.substring("term", 1, INDEXED)
     index = terms.groupBy(beginning.alias("_begins")).agg(F.collect_set(F.length("term")).alias("_lengths"))
     places = (
-        texts.select(F.col(column).alias("_text")).where("_text != ''").distinct()
+        texts.select(F.col(column).alias("_text")).distinct()
         .select("_text", F.explode(F.sequence(F.lit(1), F.length("_text"))).alias("_at"))
         .select("_text", "_at", F.explode(F.array_distinct(F.array(
             *(F.substring(F.col("_text"), F.col("_at"), F.lit(k)) for k in range(1, INDEXED + 1))))).alias("_begins"))

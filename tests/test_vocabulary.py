@@ -62,3 +62,10 @@ def test_known_places(spark, small_dir, odd_dir):
             assert (r.place, r.location) == ((held[0][2], places[held[0][2]]) if held else (None, None))
         named += sum(r.place is not None for r in found)
     assert named
+
+
+def test_pages_are_parsed_once_for_known_places(spark, medium_dir):
+    places = extraction.known_place_districts(spark, medium_dir)
+    assert places.collect()
+    plan = places._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("posexplode") == 1 and "ReusedExchange" in plan
